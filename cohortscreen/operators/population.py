@@ -15,23 +15,26 @@ from cohortscreen import rules
 from cohortscreen.functions.lists import meets
 from cohortscreen.functions.ratios import float_ratio, report_text, whole_percent
 
-_LIST = F.col("healthResults")
+
+
+def _list():
+    return F.col("healthResults")
 
 
 def high_blood_pressure(results: DataFrame) -> DataFrame:
-    return results.where(meets(_LIST, rules.HIGH_BLOOD_PRESSURE))
+    return results.where(meets(_list(), rules.HIGH_BLOOD_PRESSURE))
 
 
 def high_cholesterol(results: DataFrame) -> DataFrame:
-    return results.where(meets(_LIST, rules.HIGH_CHOLESTEROL))
+    return results.where(meets(_list(), rules.HIGH_CHOLESTEROL))
 
 
 def healthy(results: DataFrame) -> DataFrame:
-    return results.where(meets(_LIST, rules.HEALTHY))
+    return results.where(meets(_list(), rules.HEALTHY))
 
 
 def diabetes_positive(results: DataFrame) -> DataFrame:
-    return results.where(meets(_LIST, rules.DIABETES_POSITIVE))
+    return results.where(meets(_list(), rules.DIABETES_POSITIVE))
 
 
 def patient_count(results: DataFrame) -> DataFrame:
@@ -55,11 +58,11 @@ def patient_outcomes(results: DataFrame) -> DataFrame:
     the row with the greatest ``(timestamp, recordId)``.
     """
     flags = F.struct(
-        *[meets(_LIST, p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]
+        *[meets(_list(), p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]
     )
     return results.groupBy("patientId").agg(
         F.max_by(flags, F.struct("timestamp", "recordId")).alias("latest"),
-        F.count_if(meets(_LIST, rules.DIABETES_POSITIVE)).alias("positives"),
+        F.count_if(meets(_list(), rules.DIABETES_POSITIVE)).alias("positives"),
     )
 
 
@@ -74,7 +77,7 @@ def _population_counts(results: DataFrame) -> DataFrame:
 
 def diabetes_ratio(results: DataFrame) -> DataFrame:
     per_patient = results.groupBy("patientId").agg(
-        F.count_if(meets(_LIST, rules.DIABETES_POSITIVE)).alias("positives")
+        F.count_if(meets(_list(), rules.DIABETES_POSITIVE)).alias("positives")
     )
     counts = per_patient.agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("positives") >= 2).alias("confirmed")
@@ -86,7 +89,7 @@ def latest_ratio(results: DataFrame) -> DataFrame:
     """Three rows, one per screening predicate, tested on each patient's newest result."""
     per_patient = results.groupBy("patientId").agg(
         F.max_by(
-            F.struct(*[meets(_LIST, p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]),
+            F.struct(*[meets(_list(), p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]),
             F.struct("timestamp", "recordId"),
         ).alias("latest")
     )
