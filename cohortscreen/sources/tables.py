@@ -15,12 +15,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has task slots over all of them.
+
+    A small table stored as one file with one row group is a single scan task, and all
+    per-row work before the first shuffle would run on one core. Used for intake lines,
+    whose JSON parsing is the costly part of their jobs; a round-robin repartition of
+    such a small input is cheap, and a large table already has many splits and is
+    returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def health_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "health_records").select(*RECORD_COLUMNS)
 
 
 def record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "record_lines").select(*[f.name for f in LINE_SCHEMA.fields])
+    return spread(read_table(spark, folder, "record_lines").select(*[f.name for f in LINE_SCHEMA.fields]))
 
 
 def record_arrivals(spark: SparkSession, folder: str) -> DataFrame:
