@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscreen.functions.grades import pressure_severity, pressure_status
 from cohortscreen.functions.screening import is_crisis, is_diabetes_positive
+from cohortscreen.operators.sequences import with_previous
 from cohortscreen.operators.validation import checked
 
 
@@ -57,10 +58,15 @@ def pressure_grades(records: DataFrame) -> DataFrame:
     return df.select("id", "patientId", "timestamp", pressure_status(F.col("systolic"), F.col("diastolic")).alias("status"))
 
 
-def pressure_grade_changes(records: DataFrame) -> DataFrame:
-    """Each record with the pressure grade of the patient's previous record."""
-    w = Window.partitionBy("patientId").orderBy("timestamp", "id")
-    graded = pressure_grades(records).withColumn("previous_status", F.lag("status").over(w))
+def pressure_grade_changes(records: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
+    """Each record with the pressure grade of the patient's previous record.
+
+    Patients with more than ``max_group_rows`` records are split into time ranges, so no
+    task sorts a whole large history (see :func:`cohortscreen.operators.sequences.with_previous`).
+    """
+    graded = with_previous(
+        pressure_grades(records), "patientId", ["timestamp", "id"], "status", "previous_status", max_group_rows
+    )
     return graded.where(F.col("previous_status").isNotNull()).select(
         "id", "patientId", "timestamp", "previous_status", "status"
     )

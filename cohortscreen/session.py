@@ -18,16 +18,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, read from the session.
 
-    In local mode with no setting, a fresh folder is made and set as the checkpoint
-    folder, as tests do; on a cluster the setting is required.
+    ``spark.checkpoint.dir`` is used when set, else the checkpoint folder set on the
+    SparkContext. In local mode with neither, a fresh folder is made and set as the
+    checkpoint folder, as tests do; on a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+    if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="cohortscreen-")
-        spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
         return root
     raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")

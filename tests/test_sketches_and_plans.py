@@ -89,3 +89,22 @@ def test_newest_record_is_limited_before_the_shuffle(spark, data_dir):
 def test_no_python_udf_in_plans(spark, data_dir, job):
     plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_previous_row_with_split_hot_keys_matches_a_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from cohortscreen.operators.sequences import with_previous
+
+    rnd = random.Random(3)
+    # Patient 0 holds most rows, including ties on timestamp; the others have a few.
+    rows = [(0, rnd.randint(0, 500), i, f"s{rnd.randint(0, 4)}") for i in range(3000)]
+    rows += [(p, rnd.randint(0, 500), 10_000 + 10 * p + j, f"s{j}") for p in range(1, 40) for j in range(rnd.randint(1, 6))]
+    df = spark.createDataFrame(rows, "patientId long, timestamp long, id long, status string")
+    w = Window.partitionBy("patientId").orderBy("timestamp", "id")
+    expected = df.withColumn("previous_status", F.lag("status").over(w))
+    got = with_previous(df, "patientId", ["timestamp", "id"], "status", "previous_status", max_group_rows=50, max_hot_keys=3)
+    key = ["patientId", "timestamp", "id", "status", "previous_status"]
+    assert sorted(got.select(*key).collect()) == sorted(expected.select(*key).collect())
