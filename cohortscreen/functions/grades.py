@@ -1,7 +1,8 @@
 """Grading expressions generated from the bands in :mod:`cohortscreen.rules`.
 
-Each grader is a ``CASE WHEN`` chain whose branches are literal finding structs, so it
-stays inside whole-stage code generation and folds to constants per branch.
+Each grader computes the position of the matching band with a small ``CASE WHEN`` chain
+on integers and picks the finding from a constant array, which keeps the generated code
+small and stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortscreen import rules
+from cohortscreen.functions.screening import BAND_FINDINGS, band_indexes
 from cohortscreen.rules import Finding
 
 
@@ -25,51 +27,38 @@ def findings_literal(findings) -> Column:
     return F.array(*[finding_literal(f) for f in findings])
 
 
-def _chain(conditions_and_findings, fallback: Finding) -> Column:
-    expr = None
-    for condition, finding in conditions_and_findings:
-        lit = finding_literal(finding)
-        expr = F.when(condition, lit) if expr is None else expr.when(condition, lit)
-    return expr.otherwise(finding_literal(fallback))
-
-
-def grade_at_most(value: Column, bands) -> Column:
-    """Grade by inclusive upper bounds; the band without a bound is the fallback."""
-    return _chain([(value <= bound, f) for bound, f in bands if bound is not None], bands[-1][1])
-
-
-def grade_at_least(value: Column, bands) -> Column:
-    """Grade by inclusive lower bounds; the band without a bound is the fallback."""
-    return _chain([(value >= bound, f) for bound, f in bands if bound is not None], bands[-1][1])
+def _lookup(measure: str, index: Column) -> Column:
+    """The finding of band ``index`` of ``measure``: one constant array, one element lookup."""
+    return F.element_at(findings_literal(BAND_FINDINGS[measure]), index + F.lit(1))
 
 
 def grade_pressure(systolic_col: Column, diastolic_col: Column) -> Column:
     """The worse of systolic and diastolic decides; the most severe band is tried first."""
-    bands = rules.PRESSURE_BANDS
-    return _chain(
-        [((systolic_col >= s) | (diastolic_col >= d), f) for s, d, f in bands if s is not None],
-        bands[-1][2],
-    )
+    return _lookup("blood_pressure", band_indexes(systolic_col, diastolic_col)["blood_pressure"])
+
+
+def _lipid(cholesterol: Column, measure: str) -> Column:
+    return _lookup(measure, band_indexes(cholesterol=cholesterol)[measure])
 
 
 def grade_total_cholesterol(cholesterol: Column) -> Column:
-    return grade_at_most(cholesterol["total"], rules.TOTAL_CHOLESTEROL_BANDS)
+    return _lipid(cholesterol, "total_cholesterol")
 
 
 def grade_ldl(cholesterol: Column) -> Column:
-    return grade_at_most(cholesterol["ldl"], rules.LDL_BANDS)
+    return _lipid(cholesterol, "ldl_cholesterol")
 
 
 def grade_hdl(cholesterol: Column) -> Column:
-    return grade_at_least(cholesterol["hdl"], rules.HDL_BANDS)
+    return _lipid(cholesterol, "hdl_cholesterol")
 
 
 def grade_triglycerides(cholesterol: Column) -> Column:
-    return grade_at_most(cholesterol["triglycerides"], rules.TRIGLYCERIDE_BANDS)
+    return _lipid(cholesterol, "triglycerides")
 
 
 def grade_glucose(glucose: Column) -> Column:
-    return grade_at_most(glucose, rules.GLUCOSE_BANDS)
+    return _lookup("diabetes", band_indexes(glucose=glucose)["diabetes"])
 
 
 def lipid_findings(cholesterol: Column) -> list[Column]:

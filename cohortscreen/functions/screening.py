@@ -48,7 +48,7 @@ def band_indexes(
     return ix
 
 
-_BAND_FINDINGS = {
+BAND_FINDINGS = {
     "blood_pressure": [f for *_, f in rules.PRESSURE_BANDS],
     "total_cholesterol": [f for _, f in rules.TOTAL_CHOLESTEROL_BANDS],
     "ldl_cholesterol": [f for _, f in rules.LDL_BANDS],
@@ -64,7 +64,7 @@ def record_meets(indexes: dict[str, Column], predicate) -> Column:
     for group in predicate:
         by_name: dict[str, list[int]] = {}
         for finding in group:
-            by_name.setdefault(finding.name, []).append(_BAND_FINDINGS[finding.name].index(finding))
+            by_name.setdefault(finding.name, []).append(BAND_FINDINGS[finding.name].index(finding))
         groups.append(reduce(lambda a, b: a | b, [indexes[n].isin(ix) for n, ix in by_name.items()]))
     return reduce(lambda a, b: a & b, groups)
 

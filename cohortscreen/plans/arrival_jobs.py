@@ -25,7 +25,8 @@ def arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def merge_arrivals_into_results(spark: SparkSession, folder: str) -> DataFrame:
     """Store the results of health_records, then upsert the current arrivals into them."""
     stored = new_work_path(spark, "results")
-    results_io.write_results(grading.patient_results(tables.health_records(spark, folder)), stored, inputs=[folder])
+    records = tables.spread(tables.health_records(spark, folder))
+    results_io.write_results(grading.patient_results(records), stored, inputs=[folder])
     merged = new_work_path(spark, "results-merged")
     current = arrivals.current_arrivals(_arrivals(spark, folder))
     results_io.write_results(

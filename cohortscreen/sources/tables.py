@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortscreen.schemas import ARRIVAL_COLUMNS, LINE_SCHEMA, RECORD_COLUMNS, RESULT_COLUMNS
 
@@ -26,7 +27,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        # Hash partitioning on a hash of the whole row: unlike round-robin, it needs no
+        # local sort before the shuffle to be deterministic on retry.
+        return df.repartition(slots, F.xxhash64(*df.columns))
     return df
 
 
