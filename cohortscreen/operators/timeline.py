@@ -89,3 +89,12 @@ def worsening_patients(records: DataFrame) -> DataFrame:
     return per_patient.where(F.col("previous_status").isNotNull() & worse).select(
         "patientId", "previous_status", "latest_status", "latest_id"
     )
+
+
+def pressure_grade_transitions(records: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
+    """How often patients move from one pressure grade to another between consecutive visits."""
+    return (
+        pressure_grade_changes(records, max_group_rows)
+        .groupBy("previous_status", "status")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscreen.operators import arrivals, grading
 from cohortscreen.session import new_work_path
-from cohortscreen.sources import results_io, tables
+from cohortscreen.schemas import RESULT_SCHEMA
+from cohortscreen.sources import tables
 from cohortscreen.streaming import arrivals as stream
 
 
@@ -23,16 +24,19 @@ def arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_arrivals_into_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the results of health_records, then upsert the current arrivals into them."""
-    stored = new_work_path(spark, "results")
+    """Store the results of health_records, then upsert the current arrivals into them.
+
+    The stored table is Parquet with the results schema. The merge writes a new version
+    next to it, since a folder cannot be overwritten while it is being read; merging the
+    same arrivals into that version again gives the same table.
+    """
+    stored = new_work_path(spark, "results-table")
     records = tables.spread(tables.health_records(spark, folder))
-    results_io.write_results(grading.patient_results(records), stored, inputs=[folder])
-    merged = new_work_path(spark, "results-merged")
+    grading.patient_results(records).write.parquet(stored)
+    merged = new_work_path(spark, "results-table")
     current = arrivals.current_arrivals(_arrivals(spark, folder))
-    results_io.write_results(
-        arrivals.merge_into_results(results_io.read_results(spark, stored), current), merged, inputs=[folder]
-    )
-    return results_io.read_results(spark, merged)
+    arrivals.merge_into_results(spark.read.schema(RESULT_SCHEMA).parquet(stored), current).write.parquet(merged)
+    return spark.read.schema(RESULT_SCHEMA).parquet(merged)
 
 
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,6 +166,11 @@ def pressure_grade_changes(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.pressure_grade_changes(_records(spark, folder))
 
 
+def pressure_grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of (previous grade, grade) pairs over consecutive visits of each patient."""
+    return timeline.pressure_grade_transitions(_records(spark, folder))
+
+
 def worsening_patients(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.worsening_patients(_records(spark, folder))
 
