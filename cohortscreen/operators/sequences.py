@@ -5,7 +5,8 @@ are split here into consecutive ranges of their first order column: the window r
 ``(key, range)``, and the first row of each range takes the last value of the nearest
 earlier non-empty range. Only the heaviest keys are split; the table of such keys is
 limited to ``max_hot_keys`` rows, so broadcasting it is safe, and every key left out of it
-has no more rows than the smallest key in it.
+has no more rows than the smallest key in it. The choice is ordered by row count and key,
+so every evaluation (including a retried task) picks the same keys.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def with_previous(
     )
     hot = (
         stats.where(F.col("_rows") > F.lit(max_group_rows))
-        .orderBy(F.col("_rows").desc())
+        .orderBy(F.col("_rows").desc(), F.col(key).asc())
         .limit(max_hot_keys)
         .select(key, F.ceil(F.col("_rows") / F.lit(max_group_rows)).alias("_parts"), "_lo", "_hi")
     )

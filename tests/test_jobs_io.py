@@ -46,6 +46,17 @@ def test_screen_population_golden_json(spark, scratch):
     assert saved[0].startswith('{"patientId":')
 
 
+def test_missing_colon_fails_unless_repaired(spark, scratch):
+    src = f"{scratch}/golden.jsonl"
+    with open(src, "w") as f:
+        f.write("\n".join(golden_json_lines(missing_colon=True)) + "\n")
+    with pytest.raises(PySparkException, match="malformed"):
+        screening.screen_population(spark, src, f"{scratch}/out", fmt="json")
+    assert not os.path.exists(f"{scratch}/out")
+    s = screening.screen_population(spark, src, f"{scratch}/out2", fmt="json", repair_missing_colon=True).first()
+    assert s.report == GOLDEN_REPORT
+
+
 def test_screen_population_writes_nothing_on_bad_input(spark, scratch):
     src = f"{scratch}/in"
     records_df(spark, golden_rows()[:2] + [record(3, 3, 3, bp="160/90dfsa")]).write.parquet(src)
