@@ -10,42 +10,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscreen import rules
+from cohortscreen.functions.grades import findings_literal
 from cohortscreen.rules import FINDING_ORDER
 from cohortscreen.schemas import RECORD_COLUMNS, RESULT_COLUMNS
 
 
 def _name_rank(name):
     # 1-based position in the result order; names outside it sort last.
-    pos = F.array_position(F.array(*[F.lit(n) for n in FINDING_ORDER]), name)
+    pos = F.array_position(F.array(*[F.lit(n) for n in FINDING_ORDER]), name).cast("int")
     return F.when(pos > 0, pos).otherwise(F.lit(len(FINDING_ORDER) + 1))
 
 
+# Result-order position of the name of each known finding.
+_KNOWN_RANK = [FINDING_ORDER.index(f.name) + 1 for f in rules.KNOWN_FINDINGS]
+
+
 def findings_by_record(findings: DataFrame) -> DataFrame:
     """Gather all findings of each record id into one list in result order, repeats kept.
 
-    Findings are first counted per ``(recordId, finding)``; this aggregate combines on the
-    map side, so a record id carried by very many rows reaches the final task as a few
-    counted rows, and the list is rebuilt with ``array_repeat``.
+    Findings are first counted per ``(recordId, finding)``: one of the 24 known findings
+    is counted by its position in the known table, an integer, so the first shuffle moves
+    no text; any other finding is counted by its text. Both aggregates combine on the map
+    side, so a record id carried by very many rows reaches the final task as a few
+    counted rows, and the list is rebuilt with ``array_repeat``. Within one name, known
+    findings come first in band order, then others by text.
     """
-    counted = findings.groupBy("recordId", "name", "status", "interpretation").agg(F.count(F.lit(1)).alias("n"))
-    runs = counted.groupBy("recordId").agg(
-        F.sort_array(
-            F.collect_list(F.struct(_name_rank(F.col("name")).alias("rank"), "name", "status", "interpretation", "n"))
-        ).alias("runs")
+    known = findings_literal(rules.KNOWN_FINDINGS)
+    code = F.array_position(known, F.struct("name", "status", "interpretation")).cast("int")
+    coded = findings.select("recordId", "name", "status", "interpretation", code.alias("code"))
+    none = F.lit(None).cast("string")
+    by_code = (
+        coded.where(F.col("code") > 0)
+        .groupBy("recordId", "code")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            "recordId",
+            F.element_at(F.array(*[F.lit(_KNOWN_RANK[i]) for i in range(len(rules.KNOWN_FINDINGS))]), F.col("code")).alias(
+                "rank"
+            ),
+            "code",
+            none.alias("name"),
+            none.alias("status"),
+            none.alias("interpretation"),
+            "n",
+        )
+    )
+    by_text = (
+        coded.where(F.col("code") == 0)
+        .groupBy("recordId", "name", "status", "interpretation")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            "recordId",
+            _name_rank(F.col("name")).alias("rank"),
+            F.lit(len(rules.KNOWN_FINDINGS) + 1).alias("code"),
+            "name",
+            "status",
+            "interpretation",
+            "n",
+        )
     )
-    return runs.select(
-        "recordId",
-        F.flatten(
-            F.transform(
-                "runs",
-                lambda r: F.array_repeat(
-                    F.struct(r["name"].alias("name"), r["status"].alias("status"), r["interpretation"].alias("interpretation")),
-                    r["n"].cast("int"),
-                ),
-            )
-        ).alias("healthResults"),
+    runs = by_code.unionByName(by_text).groupBy("recordId").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "code", "name", "status", "interpretation", "n"))).alias("runs")
     )
 
+    def expand(r):
+        finding = F.when(r["code"] <= len(rules.KNOWN_FINDINGS), F.element_at(known, r["code"])).otherwise(
+            F.struct(r["name"].alias("name"), r["status"].alias("status"), r["interpretation"].alias("interpretation"))
+        )
+        return F.array_repeat(finding, r["n"].cast("int"))
+
+    return runs.select("recordId", F.flatten(F.transform("runs", expand)).alias("healthResults"))
+
 
 def attach_patient(grouped: DataFrame, records: DataFrame) -> DataFrame:
     """Inner equi-join of gathered findings to ``(id, patientId, timestamp)`` of the records.

@@ -79,8 +79,8 @@ def findings_by_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Gathered findings joined back to patient and timestamp; merges findings of a reused id."""
-    records = _records_spread(spark, folder)
-    return histories.attach_patient(histories.findings_by_record(grading.all_findings(records)), records)
+    findings = grading.all_findings(_records_spread(spark, folder))
+    return histories.attach_patient(histories.findings_by_record(findings), _records(spark, folder))
 
 
 def patient_results(spark: SparkSession, folder: str) -> DataFrame:
