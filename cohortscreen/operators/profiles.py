@@ -71,3 +71,15 @@ def approx_glucose_quantiles_by_region(records: DataFrame, accuracy: int = 10000
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+def quarterly_high_pressure_share_by_region(records: DataFrame) -> DataFrame:
+    """Per exact region text and UTC calendar quarter of the visit: records and high-pressure share."""
+    df = checked(records, cholesterol=False, glucose=False)
+    day = utc_date_of_seconds(F.col("timestamp"))
+    quarter = F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
+    counts = df.groupBy("region", quarter.alias("quarter")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(is_high_pressure(F.col("systolic"), F.col("diastolic"))).alias("high_pressure"),
+    )
+    return counts.withColumn("share", F.col("high_pressure").cast("double") / F.col("records").cast("double"))

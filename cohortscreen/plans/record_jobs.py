@@ -130,6 +130,11 @@ def monthly_high_pressure_share(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.monthly_high_pressure_share(_records(spark, folder))
 
 
+def quarterly_high_pressure_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of visit records with high blood pressure per region and calendar quarter."""
+    return profiles.quarterly_high_pressure_share_by_region(_records(spark, folder))
+
+
 def top_patients_by_visits(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.top_patients_by_visits(_records(spark, folder), k=100)
 
