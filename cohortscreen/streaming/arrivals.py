@@ -73,15 +73,62 @@ def start_screening(
     return writer.start()
 
 
-def message_log(spark: SparkSession, state_path: str) -> DataFrame:
-    path = _log_path(state_path)
-    schema = T.StructType(
+def _log_schema() -> T.StructType:
+    return T.StructType(
         ARRIVAL_SCHEMA.fields
         + [T.StructField("reason", T.StringType()), T.StructField("healthResults", T.ArrayType(FINDING))]
     )
+
+
+def _snapshot_path(state_path: str) -> str:
+    return f"{state_path}/snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, state_path: str) -> tuple[DataFrame | None, int]:
+    """The newest complete snapshot and the last batch id it covers (-1 when there is none)."""
+    path = _snapshot_path(state_path)
+    if not path_exists(spark, path):
+        return None, -1
+    snapshots = spark.read.parquet(path)
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
+
+def message_log(spark: SparkSession, state_path: str) -> DataFrame:
+    """Every logged message still needed: the newest snapshot plus the batches after it."""
+    path = _log_path(state_path)
+    snapshot, upto = _latest_snapshot(spark, state_path)
+    if path_exists(spark, path):
+        batches = spark.read.parquet(path).where(F.col("batch") > F.lit(upto)).drop("batch")
+    else:
+        batches = spark.createDataFrame([], _log_schema())
+    return batches if snapshot is None else snapshot.unionByName(batches)
+
+
+def compact(spark: SparkSession, state_path: str) -> int:
+    """Fold the logged batches into a snapshot of current versions and invalid messages.
+
+    Readers then resolve current versions from the snapshot and the few batches after it,
+    instead of from every message ever received. A snapshot is only read once its write
+    has completed, so a compaction that stops part-way changes nothing, and the stream
+    may keep running meanwhile. Returns the last batch id the snapshot covers.
+    """
+    path = _log_path(state_path)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+        return -1
+    newest_batch = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    snapshot, upto = _latest_snapshot(spark, state_path)
+    if newest_batch is None or newest_batch <= upto:
+        return upto
+    in_range = (F.col("batch") > F.lit(upto)) & (F.col("batch") <= F.lit(newest_batch))
+    batches = spark.read.parquet(path).where(in_range).drop("batch")
+    messages = batches if snapshot is None else snapshot.unionByName(batches)
+    valid = newest_version(messages.where(F.col("reason").isNull()))
+    invalid = messages.where(F.col("reason").isNotNull())
+    valid.unionByName(invalid).write.parquet(f"{_snapshot_path(state_path)}/upto={newest_batch}")
+    return int(newest_batch)
 
 
 def stream_quarantine(spark: SparkSession, state_path: str) -> DataFrame:

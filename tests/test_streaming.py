@@ -36,6 +36,9 @@ def test_stream_matches_batch_across_restarts(spark, data_dir, scratch):
     stream.run_to_end(spark, f"{source}/*", state, max_files_per_trigger=1)
     # A batch replayed after a failure overwrites its own output.
     deliver(3)
+    stream.run_to_end(spark, f"{source}/*", state)
+    # Compaction folds the batches so far into a snapshot; later batches add to it.
+    assert stream.compact(spark, state) >= 0
     deliver(4)
     stream.run_to_end(spark, f"{source}/*", state)
     stream.run_to_end(spark, f"{source}/*", state)
@@ -51,6 +54,21 @@ def test_stream_matches_batch_across_restarts(spark, data_dir, scratch):
     assert stream.stream_quarantine(spark, state).count() == arrivals.arrival_quarantine(feed).count()
 
 
+def test_compaction_keeps_the_answer(spark, data_dir, scratch):
+    feed = tables.record_arrivals(spark, os.path.join(data_dir, "odd"))
+    state = f"{scratch}/state"
+    parts = feed.randomSplit([1.0, 1.0, 1.0], seed=5)
+    for i, part in enumerate(parts):
+        stream.write_batch(part, i, state)
+        if i == 1:
+            stream.compact(spark, state)
+    expected = spark_rows(arrivals.current_arrivals(feed))
+    assert spark_rows(stream.current_versions(spark, state).select(*ARRIVAL_COLUMNS)) == expected
+    stream.compact(spark, state)
+    assert spark_rows(stream.current_versions(spark, state).select(*ARRIVAL_COLUMNS)) == expected
+    assert stream.stream_quarantine(spark, state).count() == arrivals.arrival_quarantine(feed).count()
+
+
 def test_replayed_batch_is_not_doubled(spark, data_dir, scratch):
     feed = tables.record_arrivals(spark, os.path.join(data_dir, "sf0.01")).limit(200)
     state = f"{scratch}/state"
