@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortscreen import rules
 from cohortscreen.functions.grades import findings_literal
+from cohortscreen.functions.screening import BAND_FINDINGS, band_indexes
+from cohortscreen.operators.validation import checked
 from cohortscreen.rules import FINDING_ORDER
 from cohortscreen.schemas import RECORD_COLUMNS, RESULT_COLUMNS
 
@@ -136,3 +138,32 @@ def records_by_region(records: DataFrame, max_group_rows: int = 100_000) -> Data
         F.count(F.lit(1)).alias("rows"),
         F.sort_array(F.collect_list(F.struct(*RECORD_COLUMNS))).alias("records"),
     )
+
+
+def findings_by_record_of_records(records: DataFrame) -> DataFrame:
+    """:func:`findings_by_record` of the graded findings of ``records``, without generating them.
+
+    Each record's six findings are fixed by the band each measurement falls in, so the
+    records are counted per ``(id, six band positions)`` (integers only, combined on the
+    map side; a record id has at most as many such rows as there are band combinations),
+    and each id's list is built from the constant finding tables. The result equals
+    ``findings_by_record(all_findings(records))``, the same checks included.
+    """
+    df = checked(records)
+    ix = band_indexes(F.col("systolic"), F.col("diastolic"), F.col("cholesterol"), F.col("glucoseLvl"))
+    cols = [ix[name].alias(f"_b{i}") for i, name in enumerate(FINDING_ORDER)]
+    counted = df.select(F.col("id").alias("recordId"), *cols).groupBy("recordId", *[f"_b{i}" for i in range(6)]).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_id = counted.groupBy("recordId").agg(
+        F.collect_list(F.struct(*[f"_b{i}" for i in range(6)], "n")).alias("bands")
+    )
+
+    def measure(i: int, name: str):
+        table = findings_literal(BAND_FINDINGS[name])
+        runs = F.array_sort(F.transform("bands", lambda b: F.struct(b[f"_b{i}"].alias("band"), b["n"].alias("n"))))
+        return F.flatten(
+            F.transform(runs, lambda r: F.array_repeat(F.element_at(table, r["band"] + F.lit(1)), r["n"].cast("int")))
+        )
+
+    return per_id.select("recordId", F.concat(*[measure(i, n) for i, n in enumerate(FINDING_ORDER)]).alias("healthResults"))

@@ -74,13 +74,13 @@ def all_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def findings_by_record(spark: SparkSession, folder: str) -> DataFrame:
     """All findings of each record id in one list, in result order."""
-    return histories.findings_by_record(grading.all_findings(_records_spread(spark, folder)))
+    return histories.findings_by_record_of_records(_records_spread(spark, folder))
 
 
 def attach_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Gathered findings joined back to patient and timestamp; merges findings of a reused id."""
-    findings = grading.all_findings(_records_spread(spark, folder))
-    return histories.attach_patient(histories.findings_by_record(findings), _records(spark, folder))
+    grouped = histories.findings_by_record_of_records(_records_spread(spark, folder))
+    return histories.attach_patient(grouped, _records(spark, folder))
 
 
 def patient_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,3 +175,15 @@ def test_same_answer_after_repartitioning(spark):
     a = population.population_summary(grading.patient_results(records)).first()
     b = population.population_summary(grading.patient_results(records.repartition(5).orderBy(F.rand(1)))).first()
     assert a == b
+
+
+def test_findings_by_record_from_records_equals_the_generic_path(spark, data_dir):
+    import os
+
+    from cohortscreen.sources import tables
+
+    records = tables.health_records(spark, os.path.join(data_dir, "odd"))
+    shared = records.union(records.where(F.col("glucoseLvl") > 150).withColumn("glucoseLvl", F.lit(300)))
+    a = histories.findings_by_record(grading.all_findings(shared))
+    b = histories.findings_by_record_of_records(shared)
+    assert sorted(a.collect()) == sorted(b.collect())
