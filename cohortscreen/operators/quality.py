@@ -54,13 +54,16 @@ def saved_result_problems(findings_col) -> F.Column:
     known = findings_literal(rules.KNOWN_FINDINGS)
     names = F.array(*[F.lit(n) for n in rules.FINDING_ORDER])
     hr = findings_col
-    unknown = F.exists(hr, lambda x: x.isNull() | ~F.coalesce(F.array_contains(known, x), F.lit(False)))
-    missing = F.exists(names, lambda n: ~F.exists(hr, lambda x: F.coalesce(x["name"] == n, F.lit(False))))
-    repeated = F.exists(names, lambda n: F.size(F.filter(hr, lambda x: F.coalesce(x["name"] == n, F.lit(False)))) >= 2)
-    ranks = F.transform(
-        F.filter(hr, lambda x: F.coalesce(F.array_contains(names, x["name"]), F.lit(False))),
-        lambda x: F.array_position(names, x["name"]),
+    # One pass over the elements: position among the known findings (0 when unknown or
+    # NULL) and position of the name in result order (0 for other names).
+    codes = F.transform(hr, lambda x: F.coalesce(F.array_position(known, x), F.lit(0)))
+    ranks = F.filter(
+        F.transform(hr, lambda x: F.coalesce(F.array_position(names, x["name"]), F.lit(0))), lambda r: r > 0
     )
+    unknown = F.array_contains(codes, F.lit(0))
+    distinct_ranks = F.size(F.array_distinct(ranks))
+    missing = distinct_ranks < len(rules.FINDING_ORDER)
+    repeated = F.size(ranks) > distinct_ranks
     out_of_order = ranks != F.array_sort(ranks)
     listed = F.filter(
         F.array(
@@ -71,7 +74,7 @@ def saved_result_problems(findings_col) -> F.Column:
         ),
         lambda p: p.isNotNull(),
     )
-    return F.when(F.size(hr) == 0, F.array(F.lit("empty"))).otherwise(F.array_sort(listed))
+    return F.when(F.size(hr) == 0, F.array(F.lit("empty"))).otherwise(listed)
 
 
 def validate_saved_results(results: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 A plain ``lag`` window puts every row of a key into one task. Keys with very many rows
 are split here into consecutive ranges of their first order column: the window runs per
 ``(key, range)``, and the first row of each range takes the last value of the nearest
-earlier non-empty range. Only the heaviest keys are split; the table of such keys is
-limited to ``max_hot_keys`` rows, so broadcasting it is safe, and every key left out of it
-has no more rows than the smallest key in it. The choice is ordered by row count and key,
-so every evaluation (including a retried task) picks the same keys.
+earlier non-empty range. Only the heaviest keys are split. The table of such keys is
+limited to ``max_hot_keys`` rows, so it is collected once (one small job) and broadcast;
+every key left out of it has no more rows than the smallest key in it, and when no key
+is large the plan is a single window.
 """
 
 from __future__ import annotations
@@ -33,11 +33,23 @@ def with_previous(
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"), F.min(first).alias("_lo"), F.max(first).alias("_hi")
     )
-    hot = (
+    hot_rows = (
         stats.where(F.col("_rows") > F.lit(max_group_rows))
         .orderBy(F.col("_rows").desc(), F.col(key).asc())
         .limit(max_hot_keys)
         .select(key, F.ceil(F.col("_rows") / F.lit(max_group_rows)).alias("_parts"), "_lo", "_hi")
+        .collect()
+    )
+    if not hot_rows:
+        # No key is large: one window per key.
+        w = Window.partitionBy(key).orderBy(*order_cols)
+        return df.withColumn(out_col, F.lag(value_col).over(w))
+
+    spark = df.sparkSession
+    key_type = df.schema[key].dataType.simpleString()
+    first_type = df.schema[first].dataType.simpleString()
+    hot = spark.createDataFrame(
+        [tuple(r) for r in hot_rows], f"{key} {key_type}, _parts long, _lo {first_type}, _hi {first_type}"
     )
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     bucket = F.when(
@@ -53,7 +65,8 @@ def with_previous(
 
     # Last value of every range of a split key, carried to the first row of the next range.
     last = (
-        tagged.where(F.col("_parts").isNotNull())
+        df.join(F.broadcast(hot), key, "inner")
+        .withColumn("_bucket", bucket)
         .groupBy(key, "_bucket")
         .agg(F.max_by(value_col, F.struct(*order_cols)).alias("_last"))
     )
