@@ -16,15 +16,17 @@ from cohortscreen.functions.screening import screening_flags
 from cohortscreen.operators.validation import checked
 
 
-def patient_flags(records: DataFrame) -> DataFrame:
-    """Per patient: the newest record's id, region, gender, age and outcomes, and positives."""
+def patient_flags(records: DataFrame, attributes: tuple[str, ...] = ("region", "gender", "age")) -> DataFrame:
+    """Per patient: the newest record's id, ``attributes`` and outcomes, and the positives.
+
+    Only the attributes asked for are carried through the aggregation, so the scan reads
+    no text column that the result does not use.
+    """
     df = checked(records)
     flags = screening_flags(F.col("systolic"), F.col("diastolic"), F.col("cholesterol"), F.col("glucoseLvl"))
     latest = F.struct(
         F.col("id").alias("latest_id"),
-        "region",
-        "gender",
-        "age",
+        *attributes,
         flags["high_blood_pressure"].alias("high_blood_pressure"),
         flags["high_cholesterol"].alias("high_cholesterol"),
         flags["healthy"].alias("healthy"),
@@ -39,7 +41,7 @@ def patient_flags(records: DataFrame) -> DataFrame:
 
 
 def patient_screening_flags(records: DataFrame) -> DataFrame:
-    return patient_flags(records).select(
+    return patient_flags(records, attributes=()).select(
         "patientId", "latest_id", "high_blood_pressure", "high_cholesterol", "healthy", "positives", "confirmed_diabetes"
     )
 
@@ -54,24 +56,24 @@ def _counts() -> list[Column]:
     ]
 
 
-def population_summary_by(records: DataFrame, key: Column, name: str) -> DataFrame:
-    """Screening counts grouped by an attribute of each patient's newest record."""
-    return patient_flags(records).groupBy(key.alias(name)).agg(*_counts())
+def population_summary_by(records: DataFrame, attribute: str, key: Column, name: str) -> DataFrame:
+    """Screening counts grouped by ``key``, an expression of one attribute of the newest record."""
+    return patient_flags(records, attributes=(attribute,)).groupBy(key.alias(name)).agg(*_counts())
 
 
 def population_summary_by_region(records: DataFrame) -> DataFrame:
-    return population_summary_by(records, F.col("region"), "region")
+    return population_summary_by(records, "region", F.col("region"), "region")
 
 
 def population_summary_by_gender(records: DataFrame) -> DataFrame:
-    return population_summary_by(records, F.col("gender"), "gender")
+    return population_summary_by(records, "gender", F.col("gender"), "gender")
 
 
 def population_summary_by_age_band(records: DataFrame) -> DataFrame:
     band = (F.floor(F.col("age") / F.lit(10)) * F.lit(10)).cast("long")
-    return population_summary_by(records, band, "age_band")
+    return population_summary_by(records, "age", band, "age_band")
 
 
 def condition_counts_rollup(records: DataFrame) -> DataFrame:
     """Counts by (region, gender), region subtotals (gender NULL) and a grand total."""
-    return patient_flags(records).rollup("region", "gender").agg(*_counts())
+    return patient_flags(records, attributes=("region", "gender")).rollup("region", "gender").agg(*_counts())

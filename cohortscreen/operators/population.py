@@ -8,7 +8,7 @@ is confirmed by two or more positive results anywhere in the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscreen import rules
@@ -108,6 +108,20 @@ def latest_ratio(results: DataFrame) -> DataFrame:
     )
 
 
+def latest_ratio_of(results: DataFrame, predicate) -> DataFrame:
+    """Share of patients whose newest result meets ``predicate``.
+
+    ``predicate`` is a list of finding groups as in :mod:`cohortscreen.rules`, or a boolean
+    Column over ``healthResults``. One row: ``matching``, ``patients`` and the float ratio.
+    """
+    test = predicate if isinstance(predicate, Column) else meets(_list(), predicate)
+    per_patient = results.groupBy("patientId").agg(
+        F.max_by(test, F.struct("timestamp", "recordId")).alias("_meets")
+    )
+    counts = per_patient.agg(F.count_if("_meets").alias("matching"), F.count(F.lit(1)).alias("patients"))
+    return counts.select("matching", "patients", float_ratio(F.col("matching"), F.col("patients")).alias("ratio"))
+
+
 def _one_ratio(results: DataFrame, name: str) -> DataFrame:
     return latest_ratio(results).where(F.col("predicate") == name).select("ratio")
 

@@ -123,3 +123,12 @@ def test_percentages_match_a_float32_model(spark):
     for k, n in pairs:
         x = np.float32(np.float32(k) / np.float32(n)) * np.float32(100)
         assert got[(k, n)] == int(np.floor(np.float64(np.float32(x)) + 0.5)), (k, n)
+
+
+def test_latest_ratio_of_any_predicate(spark):
+    rows = [(1, 1, 1, [r.TRI_VERY_HIGH]), (1, 2, 2, [r.TRI_DESIRABLE]), (2, 3, 1, [r.TRI_VERY_HIGH]), (3, 4, 1, [])]
+    out = population.latest_ratio_of(results_df(spark, rows), ((r.TRI_VERY_HIGH,),)).first()
+    assert (out.matching, out.patients) == (1, 3)
+    assert out.ratio == pytest.approx(1 / 3, abs=1e-4)
+    by_column = population.latest_ratio_of(results_df(spark, rows), F.size("healthResults") == 0).first()
+    assert (by_column.matching, by_column.patients) == (1, 3)
