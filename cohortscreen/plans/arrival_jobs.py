@@ -31,7 +31,7 @@ def merge_arrivals_into_results(spark: SparkSession, folder: str) -> DataFrame:
     same arrivals into that version again gives the same table.
     """
     stored = new_work_path(spark, "results-table")
-    records = tables.spread(tables.health_records(spark, folder))
+    records = tables.spread(tables.health_records(spark, folder), "id")
     grading.patient_results(records).write.parquet(stored)
     merged = new_work_path(spark, "results-table")
     current = arrivals.current_arrivals(_arrivals(spark, folder))

@@ -21,7 +21,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _records_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Records for jobs whose per-row work (six findings, JSON output) dominates."""
-    return tables.spread(tables.health_records(spark, folder))
+    return tables.spread(tables.health_records(spark, folder), "id")
 
 
 def validate_blood_pressure(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,5 +210,5 @@ def export_records_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def screen_population(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: check, grade, save results, and summarize the saved results."""
     out = new_work_path(spark, "screening")
-    records = tables.spread(screening.read_records(spark, tables.table_path(folder, "health_records")))
+    records = tables.spread(screening.read_records(spark, tables.table_path(folder, "health_records")), "id")
     return screening.screen_records(records, out, inputs=[folder])

@@ -66,11 +66,11 @@ def latest_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_saved_results(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_saved_results(tables.spread(_results(spark, folder)))
+    return quality.validate_saved_results(tables.spread(_results(spark, folder), "recordId"))
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:
     """Save the results as JSON Lines in a new folder and read them back with the fixed schema."""
     out = new_work_path(spark, "saved-results")
-    results_io.write_results(tables.spread(_results(spark, folder)), out, inputs=[folder])
+    results_io.write_results(tables.spread(_results(spark, folder), "recordId"), out, inputs=[folder])
     return results_io.read_results(spark, out)

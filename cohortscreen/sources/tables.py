@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortscreen.schemas import ARRIVAL_COLUMNS, LINE_SCHEMA, RECORD_COLUMNS, RESULT_COLUMNS
 
@@ -16,7 +15,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has task slots over all of them.
 
     A small table stored as one file with one row group is a single scan task, and all
@@ -27,9 +26,10 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        # Hash partitioning on a hash of the whole row: unlike round-robin, it needs no
-        # local sort before the shuffle to be deterministic on retry.
-        return df.repartition(slots, F.xxhash64(*df.columns))
+        # Hash partitioning on the key columns: unlike round-robin it needs no local sort
+        # to be deterministic on retry, and unlike a hash of the whole row it lets the
+        # scan still read only the columns the job uses.
+        return df.repartition(slots, *keys)
     return df
 
 
@@ -38,7 +38,8 @@ def health_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "record_lines").select(*[f.name for f in LINE_SCHEMA.fields]))
+    lines = read_table(spark, folder, "record_lines").select(*[f.name for f in LINE_SCHEMA.fields])
+    return spread(lines, "source_file", "line_no")
 
 
 def record_arrivals(spark: SparkSession, folder: str) -> DataFrame:
