@@ -203,7 +203,7 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
 def export_records_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Write records split into one subfolder per region and read the export back."""
     out = new_work_path(spark, "records-by-region")
-    results_io.export_records_by_region(_records_spread(spark, folder), out)
+    results_io.export_records_by_region(_records_spread(spark, folder), out, inputs=[folder])
     return results_io.read_exported_records(spark, out)
 
 

@@ -74,6 +74,13 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<id:bigint,patientId:bigint,timestamp:bigint,bloodPressure:string>" in plan
 
 
+@pytest.mark.parametrize("name", ["all_findings", "findings_by_record", "finding_status_counts", "patient_results"])
+def test_spread_scans_stay_pruned(spark, data_dir, name):
+    plan = _plan(getattr(record_jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    read = plan.split("ReadSchema: ")[1].split(" ")[0]
+    assert "region" not in read and "gender" not in read and "heartRate" not in read
+
+
 def test_newest_record_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(record_jobs.latest_record(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
