@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for checking them against an independent engine.
+"""Oracle SQL of the jobs, for checking them against an independent engine.
 
 ``sql/<job>.sql`` states in plain SQL (DuckDB dialect, tables as views under their own
 names) what the job of the same name returns. The statements are written from the raw
@@ -16,10 +16,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 _REF = re.compile(r"\{\{(\w+)\}\}")
 
 
-def reference_sql(name: str) -> str:
+def oracle_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return _REF.sub(lambda m: "(" + reference_sql(m.group(1)) + ")", text)
+    return _REF.sub(lambda m: "(" + oracle_sql(m.group(1)) + ")", text)
 
 
-def jobs_with_reference_sql() -> list[str]:
+def jobs_with_oracle_sql() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
