@@ -37,12 +37,31 @@ def new_work_path(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/cohortscreen/{job}-{uuid.uuid4().hex}"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+    jpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(jpath))
 
 
 def new_run_id() -> str:
     """An id for one run; the leading letter keeps partition discovery from reading it as a number."""
     return "r" + uuid.uuid4().hex
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder on the cluster's file system (atomic on HDFS and local disks)."""
+    src, fs = _fs_path(spark, source)
+    dst, _ = _fs_path(spark, target)
+    return bool(fs.rename(src, dst))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself (a staging folder), recursively."""
+    jpath, fs = _fs_path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)

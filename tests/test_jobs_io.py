@@ -64,6 +64,22 @@ def test_screen_population_writes_nothing_on_bad_input(spark, scratch):
     with pytest.raises(PySparkException, match="incorrect blood pressure format"):
         screening.screen_population(spark, src, out)
     assert not os.path.exists(out)
+    assert sorted(os.listdir(scratch)) == ["in"]
+
+
+def test_screen_population_existing_output(spark, scratch):
+    src = f"{scratch}/in"
+    records_df(spark, golden_rows()).write.parquet(src)
+    out = f"{scratch}/out"
+    screening.screen_population(spark, src, out)
+    with pytest.raises(FileExistsError):
+        screening.screen_population(spark, src, out)
+    bad = f"{scratch}/bad"
+    records_df(spark, [record(3, 3, 3, glucose=0)]).write.parquet(bad)
+    with pytest.raises(PySparkException):
+        screening.screen_population(spark, bad, out, overwrite=True)
+    assert results_io.read_results(spark, out).count() == 14
+    assert screening.screen_population(spark, src, out, overwrite=True).first().report == GOLDEN_REPORT
 
 
 def test_screen_population_empty_input(spark, scratch):
