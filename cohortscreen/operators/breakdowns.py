@@ -77,3 +77,20 @@ def population_summary_by_age_band(records: DataFrame) -> DataFrame:
 def condition_counts_rollup(records: DataFrame) -> DataFrame:
     """Counts by (region, gender), region subtotals (gender NULL) and a grand total."""
     return patient_flags(records, attributes=("region", "gender")).rollup("region", "gender").agg(*_counts())
+
+
+def rescreening_due_by_region(records: DataFrame, interval_days: int = 365, as_of: int | None = None) -> DataFrame:
+    """Per region of each patient's newest record: patients, and those due for re-screening.
+
+    A patient is due when the newest visit is more than ``interval_days`` before ``as_of``
+    (seconds; by default the newest visit in the table, found by one scalar aggregate).
+    """
+    if as_of is None:
+        as_of = records.agg(F.max("timestamp")).first()[0]
+    cutoff = F.lit(int(as_of) - interval_days * 86400 if as_of is not None else 0)
+    per_patient = records.groupBy("patientId").agg(
+        F.max_by("region", F.struct("timestamp", "id")).alias("region"), F.max("timestamp").alias("last_visit")
+    )
+    return per_patient.groupBy("region").agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(F.col("last_visit") < cutoff).alias("due")
+    )

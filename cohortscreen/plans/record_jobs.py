@@ -122,6 +122,11 @@ def condition_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.condition_counts_rollup(_records(spark, folder))
 
 
+def rescreening_due_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients per region whose newest visit is over a year before the newest in the table."""
+    return breakdowns.rescreening_due_by_region(_records(spark, folder))
+
+
 def finding_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.finding_status_counts(_records_spread(spark, folder))
 
