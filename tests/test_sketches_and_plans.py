@@ -81,11 +81,21 @@ def test_spread_scans_stay_pruned(spark, data_dir, name):
     assert "region" not in read and "gender" not in read and "heartRate" not in read
 
 
-def test_newest_record_is_limited_before_the_shuffle(spark, data_dir):
-    plan = _plan(record_jobs.latest_record(spark, os.path.join(data_dir, "sf0.001")))
+@pytest.mark.parametrize(
+    "job",
+    [record_jobs.latest_record, record_jobs.worsening_patients, record_jobs.confirmed_diabetes_onset,
+     result_jobs.latest_result, arrival_jobs.current_arrivals],
+)
+def test_top_rows_are_limited_before_the_shuffle(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
 
 
+def test_population_summary_shuffles_once_by_patient(spark, data_dir):
+    plan = _plan(result_jobs.population_summary(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning(patientId") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [getattr(m, n) for m in (record_jobs, result_jobs, intake_jobs, arrival_jobs)
