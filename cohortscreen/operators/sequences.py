@@ -27,17 +27,22 @@ def with_previous(
     """Add ``out_col``: ``value_col`` of the previous row of the same key in ``order_cols`` order.
 
     Rows that tie on all of ``order_cols`` keep an arbitrary order among themselves. A key
-    whose rows all share one value of the first order column cannot be split.
+    whose rows all share one value of the first order column is split on the second.
     """
     first = order_cols[0]
+    second = order_cols[1] if len(order_cols) > 1 else first
     stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(first).alias("_lo"), F.max(first).alias("_hi")
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(first).alias("_lo"),
+        F.max(first).alias("_hi"),
+        F.min(second).alias("_lo2"),
+        F.max(second).alias("_hi2"),
     )
     hot_rows = (
         stats.where(F.col("_rows") > F.lit(max_group_rows))
         .orderBy(F.col("_rows").desc(), F.col(key).asc())
         .limit(max_hot_keys)
-        .select(key, F.ceil(F.col("_rows") / F.lit(max_group_rows)).alias("_parts"), "_lo", "_hi")
+        .select(key, F.ceil(F.col("_rows") / F.lit(max_group_rows)).alias("_parts"), "_lo", "_hi", "_lo2", "_hi2")
         .collect()
     )
     if not hot_rows:
@@ -48,14 +53,23 @@ def with_previous(
     spark = df.sparkSession
     key_type = df.schema[key].dataType.simpleString()
     first_type = df.schema[first].dataType.simpleString()
+    second_type = df.schema[second].dataType.simpleString()
     hot = spark.createDataFrame(
-        [tuple(r) for r in hot_rows], f"{key} {key_type}, _parts long, _lo {first_type}, _hi {first_type}"
+        [tuple(r) for r in hot_rows],
+        f"{key} {key_type}, _parts long, _lo {first_type}, _hi {first_type}, _lo2 {second_type}, _hi2 {second_type}",
+    )
+
+    def ranges(col: str, lo: str, hi: str):
+        span = (F.col(hi) - F.col(lo) + F.lit(1)).cast("double")
+        return F.floor((F.col(col) - F.col(lo)).cast("double") / span * F.col("_parts"))
+
+    # A key whose rows all share one value of the first order column is split on the second.
+    bucket = (
+        F.when(F.col("_parts").isNull(), F.lit(0))
+        .when(F.col("_lo") == F.col("_hi"), ranges(second, "_lo2", "_hi2"))
+        .otherwise(ranges(first, "_lo", "_hi"))
+        .cast("long")
     )
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    bucket = F.when(
-        F.col("_parts").isNotNull(),
-        F.floor((F.col(first) - F.col("_lo")).cast("double") / span * F.col("_parts")),
-    ).otherwise(F.lit(0)).cast("long")
     tagged = df.join(F.broadcast(hot), key, "left").withColumn("_bucket", bucket)
 
     w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
@@ -75,4 +89,4 @@ def with_previous(
     )
     joined = ordered.join(carry, [key, "_bucket"], "left")
     filled = joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out_col)))
-    return filled.drop("_parts", "_lo", "_hi", "_bucket", "_first", "_carry")
+    return filled.drop("_parts", "_lo", "_hi", "_lo2", "_hi2", "_bucket", "_first", "_carry")

@@ -118,6 +118,8 @@ def test_previous_row_with_split_hot_keys_matches_a_plain_window(spark):
     rnd = random.Random(3)
     # Patient 0 holds most rows, including ties on timestamp; the others have a few.
     rows = [(0, rnd.randint(0, 500), i, f"s{rnd.randint(0, 4)}") for i in range(3000)]
+    # Patient 99 has all of its rows at one timestamp.
+    rows += [(99, 7, 50_000 + i, f"s{rnd.randint(0, 4)}") for i in range(400)]
     rows += [(p, rnd.randint(0, 500), 10_000 + 10 * p + j, f"s{j}") for p in range(1, 40) for j in range(rnd.randint(1, 6))]
     df = spark.createDataFrame(rows, "patientId long, timestamp long, id long, status string")
     w = Window.partitionBy("patientId").orderBy("timestamp", "id")
