@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscreen.operators import arrivals, grading
-from cohortscreen.session import new_work_path
+from cohortscreen.session import new_work_path, shared_root
 from cohortscreen.schemas import RESULT_SCHEMA
 from cohortscreen.sources import tables
 from cohortscreen.streaming import arrivals as stream
@@ -48,7 +51,14 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _streamed(spark: SparkSession, folder: str) -> str:
-    state = new_work_path(spark, "arrivals-stream")
+    """Bring the stream over the folder's arrivals table up to date; returns its state folder.
+
+    The state folder is fixed per source folder, so each call resumes the same stream from
+    its checkpoint and processes only files it has not seen; the views below all read the
+    same current versions.
+    """
+    source = os.path.abspath(folder) if "://" not in folder else folder
+    state = f"{shared_root(spark)}/cohortscreen/arrivals-stream-{hashlib.sha1(source.encode()).hexdigest()[:16]}"
     stream.run_to_end(spark, folder, state, file_glob="record_arrivals.parquet")
     return state
 
