@@ -121,6 +121,7 @@ def test_pressure_text_accepted(spark, bp, s, d):
     assert (row.systolic, row.diastolic) == (s, d)
 
 
+# Made-up malformed pressure texts, one per way a text can be wrong.
 @pytest.mark.parametrize(
     "bp",
     ["119/79sdf", "-119/79", "2/", "/80", "1/2/3", "120//80", "120.0/80", "0/80", "2147483648/80", " 120/80",

@@ -58,6 +58,7 @@ def test_missing_colon_fails_unless_repaired(spark, scratch):
 
 
 def test_screen_population_writes_nothing_on_bad_input(spark, scratch):
+    # Made-up input whose third record has a corrupted pressure text.
     src = f"{scratch}/in"
     records_df(spark, golden_rows()[:2] + [record(3, 3, 3, bp="160/90dfsa")]).write.parquet(src)
     out = f"{scratch}/out"
