@@ -79,18 +79,32 @@ def condition_counts_rollup(records: DataFrame) -> DataFrame:
     return patient_flags(records, attributes=("region", "gender")).rollup("region", "gender").agg(*_counts())
 
 
-def rescreening_due_by_region(records: DataFrame, interval_days: int = 365, as_of: int | None = None) -> DataFrame:
-    """Per region of each patient's newest record: patients, and those due for re-screening.
-
-    A patient is due when the newest visit is more than ``interval_days`` before ``as_of``
-    (seconds; by default the newest visit in the table, found by one scalar aggregate).
-    """
+def _as_of_cutoff(records: DataFrame, interval_days: int, as_of: int | None):
     if as_of is None:
         as_of = records.agg(F.max("timestamp")).first()[0]
-    cutoff = F.lit(int(as_of) - interval_days * 86400 if as_of is not None else 0)
-    per_patient = records.groupBy("patientId").agg(
-        F.max_by("region", F.struct("timestamp", "id")).alias("region"), F.max("timestamp").alias("last_visit")
+    return F.lit(int(as_of) - interval_days * 86400 if as_of is not None else 0)
+
+
+def _newest_visits(records: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(F.col("id").alias("latest_id"), "region"), F.struct("timestamp", "id"))
+    return records.groupBy("patientId").agg(newest.alias("_n"), F.max("timestamp").alias("last_visit")).select(
+        "patientId", "_n.latest_id", "_n.region", "last_visit"
     )
-    return per_patient.groupBy("region").agg(
+
+
+def rescreening_due(records: DataFrame, interval_days: int = 365, as_of: int | None = None) -> DataFrame:
+    """Patients whose newest visit is more than ``interval_days`` before ``as_of``.
+
+    ``as_of`` is in seconds; by default the newest visit in the table, found by one scalar
+    aggregate. One row per due patient: the newest record's id and region, and its time.
+    """
+    cutoff = _as_of_cutoff(records, interval_days, as_of)
+    return _newest_visits(records).where(F.col("last_visit") < cutoff)
+
+
+def rescreening_due_by_region(records: DataFrame, interval_days: int = 365, as_of: int | None = None) -> DataFrame:
+    """Per region of each patient's newest record: patients, and those due for re-screening."""
+    cutoff = _as_of_cutoff(records, interval_days, as_of)
+    return _newest_visits(records).groupBy("region").agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("last_visit") < cutoff).alias("due")
     )

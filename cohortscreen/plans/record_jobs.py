@@ -127,6 +127,11 @@ def rescreening_due_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.rescreening_due_by_region(_records(spark, folder))
 
 
+def rescreening_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose newest visit is over a year before the newest in the table, for outreach."""
+    return breakdowns.rescreening_due(_records(spark, folder))
+
+
 def finding_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.finding_status_counts(_records_spread(spark, folder))
 
