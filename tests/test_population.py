@@ -132,3 +132,41 @@ def test_latest_ratio_of_any_predicate(spark):
     assert out.ratio == pytest.approx(1 / 3, abs=1e-4)
     by_column = population.latest_ratio_of(results_df(spark, rows), F.size("healthResults") == 0).first()
     assert (by_column.matching, by_column.patients) == (1, 3)
+
+
+def test_rescreening_due_uses_the_newest_visit(spark):
+    from cohortscreen.operators import breakdowns
+
+    day = 86400
+    rows = [
+        record(1, 1, 10 * day, region="North"), record(2, 1, 400 * day, region="South"),
+        record(3, 2, 20 * day, region="North"),
+        record(4, 3, 500 * day, region="North"), record(5, 3, 500 * day, region="East"),
+    ]
+    df = records_df(spark, rows)
+    due = {r.patientId: r for r in breakdowns.rescreening_due(df, interval_days=365, as_of=500 * day).collect()}
+    assert set(due) == {2}
+    assert (due[2].latest_id, due[2].region, due[2].last_visit) == (3, "North", 20 * day)
+    counts = {r.region: (r.patients, r.due) for r in breakdowns.rescreening_due_by_region(df, as_of=500 * day).collect()}
+    # Patient 3's newest record is id 5 (the tie on timestamp goes to the greater id).
+    assert counts == {"South": (1, 0), "North": (1, 1), "East": (1, 0)}
+
+
+def test_late_arrivals_threshold(spark):
+    import datetime as dt
+
+    from cohortscreen.operators import arrivals
+    from cohortscreen.schemas import ARRIVAL_SCHEMA
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    visit = int(t.timestamp())
+    feed = spark.createDataFrame(
+        [
+            (t, 1, 1, 40, "F", "N", visit - 86400, 90, (180, 90, 50, 120), 70, "110/70"),
+            (t, 2, 1, 40, "F", "N", visit - 86401, 90, (180, 90, 50, 120), 70, "110/70"),
+            (t, 3, None, None, None, None, None, None, None, None, None),
+        ],
+        ARRIVAL_SCHEMA,
+    )
+    assert [r.id for r in arrivals.late_arrivals(feed).collect()] == [2]
+    assert sorted(r.id for r in arrivals.late_arrivals(feed, limit_seconds=0).collect()) == [1, 2]
