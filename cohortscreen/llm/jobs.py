@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscreen.llm import mixing, quality_rules, sharding
+from cohortscreen.llm import mixing, packing, quality_ranking, quality_rules, sharding, url_filter, vector_search
+
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def quality_rules_of_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +38,35 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most similar vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.most_similar(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).drop("url")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 4096 tokens, each with a checksum of its ids.
+
+    The tokenizer file lies in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    encode = packing.word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    pieces = packing.pack(spark.read.parquet(f"{folder}/documents.parquet"), encode)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality of every document; a third of the labels is held out for testing."""
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = quality_ranking.score_documents(documents, labels.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
