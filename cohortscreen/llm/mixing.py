@@ -121,34 +121,44 @@ def _round_to_target(rated: DataFrame, max_copies: int) -> DataFrame:
     rated = staged(
         rated.withColumn("_mark", F.col("_mark") - F.floor("_mark")), "mixing-copies"
     )
-    rest = lambda df: df.groupBy("_source").agg(
-        (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("_rest")
+    rest = lambda df: staged(
+        df.groupBy("_source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("_rest")),
+        "mixing-rest",
     )
-    up = F.col("_rest") > 0
-    movable = (F.col("size") > 0) & F.when(up, F.col("copies") < max_copies).otherwise(F.col("copies") > 0)
-    step = F.floor(F.when(up, 1 - F.col("_mark")).otherwise(F.col("_mark")) * STEPS)
-    moved = rated.join(rest(rated), "_source").withColumn("_step", F.when(movable, step))
+    movable = lambda up: (F.col("size") > 0) & F.when(up, F.col("copies") < max_copies).otherwise(F.col("copies") > 0)
+    step = lambda up: F.floor(F.when(up, 1 - F.col("_mark")).otherwise(F.col("_mark")) * STEPS)
+    steps = [
+        rated.filter(movable(F.lit(up))).groupBy("_source", step(F.lit(up)).alias("_step"), F.lit(up).alias("_up"))
+        .agg(F.sum("size").alias("_words"))
+        for up in (True, False)
+    ]
+    missing, up = rest(rated), F.col("_rest") > 0
     reach = Window.partitionBy("_source").orderBy("_step")
     last = (
-        moved.filter(movable)
-        .groupBy("_source", "_step", "_rest")
-        .agg(F.sum("size").alias("_words"))
+        staged(steps[0].unionByName(steps[1]), "mixing-steps")
+        .join(missing, "_source")
+        .filter(F.col("_up") == up)
         .withColumn("_reached", F.sum("_words").over(reach))
-        .filter(F.col("_reached") <= F.abs("_rest"))
-        .groupBy("_source")
-        .agg(F.max("_step").alias("_last"))
+        .groupBy("_source", "_rest")
+        .agg(F.coalesce(F.max(F.when(F.col("_reached") <= F.abs("_rest"), F.col("_step"))), F.lit(-1)).alias("_last"))
+    )
+    moves = movable(up) & (step(up) <= F.col("_last"))
+    change = F.when(moves, F.when(up, 1).otherwise(-1)).otherwise(0)
+    settled = (
+        rated.join(staged(last, "mixing-rest"), "_source", "left")
+        .withColumn("copies", F.col("copies") + change)
+        .drop("_last", "_rest")
     )
-    change = F.when(F.col("_step") <= F.col("_last"), F.when(up, 1).otherwise(-1)).otherwise(0)
-    settled = moved.join(last, "_source", "left").withColumn("copies", F.col("copies") + change).drop("_step", "_last", "_rest")
     for _ in range(3):
         settled = staged(settled, "mixing-copies")
         open_ = settled.join(rest(settled), "_source")
         nearest = (
-            open_.filter(movable & (F.abs(F.abs("_rest") - F.col("size")) < F.abs("_rest")))
+            open_.filter(movable(up) & (F.abs(F.abs("_rest") - F.col("size")) < F.abs("_rest")))
             .groupBy("_source")
             .agg(F.min(F.struct(F.abs(F.abs("_rest") - F.col("size")).alias("d"), F.col("_key").alias("k"))).alias("_pick"))
             .select("_source", F.col("_pick.k").alias("_picked"))
         )
+        nearest = staged(nearest, "mixing-nearest")
         one = F.when(F.col("_key") == F.col("_picked"), F.when(up, 1).otherwise(-1)).otherwise(0)
         settled = open_.join(nearest, "_source", "left").withColumn("copies", F.col("copies") + one).drop("_rest", "_picked")
     return settled
