@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscreen.llm import mixing, packing, quality_ranking, quality_rules, sharding, url_filter, vector_search
+from cohortscreen.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    quality_ranking,
+    quality_rules,
+    sharding,
+    url_filter,
+    vector_search,
+)
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -70,3 +79,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = quality_ranking.score_documents(documents, labels.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: four-word shingles, Jaccard similarity of 0.85 or more."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return near_duplicates.near_duplicate_groups(documents, words=4, percent=85)
