@@ -18,7 +18,7 @@ BLOCK_BYTES = 4 << 20
 
 
 class Block(NamedTuple):
-    """Documents with their texts joined: text ``i`` is ``data[starts[i]:starts[i + 1] - 1]``."""
+    """Documents in order of their keys, with their texts joined: text ``i`` is ``data[starts[i]:starts[i + 1] - 1]``."""
 
     keys: np.ndarray
     starts: np.ndarray
@@ -42,9 +42,11 @@ def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
         size = 0
 
         def block() -> pd.DataFrame:
-            starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
-            data = zstandard.ZstdCompressor(level=3).compress(b"\n".join(texts) + b"\n")
-            return pd.DataFrame({"keys": [np.array(keys, np.int64).tobytes()], "starts": [starts.tobytes()], "data": [data]})
+            order = np.argsort(keys, kind="stable")
+            own = [texts[i] for i in order]
+            starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in own])]).astype(np.int64)
+            data = zstandard.ZstdCompressor(level=3).compress(b"\n".join(own) + b"\n")
+            return pd.DataFrame({"keys": [np.array(keys, np.int64)[order].tobytes()], "starts": [starts.tobytes()], "data": [data]})
 
         for batch in batches:
             for k, t in zip(batch["k"], batch["t"]):
@@ -63,6 +65,11 @@ def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
     return staged(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
+def bucket_bits(blocks: DataFrame) -> int:
+    """How many first bits of a hash name its bucket, so that a bucket's share stays as large as a block's."""
+    return max(4, math.ceil(math.log2(max(1, blocks.count()) / 4 + 1)))
+
+
 def with_counts(blocks: DataFrame, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:
     """Add ``counts``: how often each of a block's hashes occurs in all blocks, up to 255.
 
@@ -71,7 +78,7 @@ def with_counts(blocks: DataFrame, hashes_of: Callable[[Block], np.ndarray]) ->
     hash that is everywhere costs no more than one that is once in every block. There is a row for
     each block and bucket.
     """
-    bits = max(4, math.ceil(math.log2(max(1, blocks.count()) / 4 + 1)))
+    bits = bucket_bits(blocks)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

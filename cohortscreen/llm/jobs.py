@@ -13,6 +13,7 @@ from cohortscreen.llm import (
     packing,
     quality_ranking,
     quality_rules,
+    repeated_passages,
     sharding,
     url_filter,
     vector_search,
@@ -85,3 +86,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: four-word shingles, Jaccard similarity of 0.85 or more."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     return near_duplicates.near_duplicate_groups(documents, words=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier too."""
+    cut = repeated_passages.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
