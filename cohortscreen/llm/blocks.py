@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortscreen.llm.staging import staged
 
 BLOCK_BYTES = 4 << 20
+NO_KEY = -(1 << 63)
 
 
 class Block(NamedTuple):
@@ -33,7 +34,7 @@ class Block(NamedTuple):
 def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
     """A staged table of blocks of about 4 MB of text each; a longer text is a block of its own.
 
-    The keys are whole numbers. A null text is an empty one.
+    The keys are whole numbers; a null key is carried as ``NO_KEY``. A null text is an empty one.
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,7 +61,7 @@ def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
         if keys:
             yield block()
 
-    rows = documents.select(F.col(key).cast("bigint").alias("k"), F.col(text).alias("t"))
+    rows = documents.select(F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("k"), F.col(text).alias("t"))
     rows = rows.mapInPandas(packed, "keys binary, starts binary, data binary")
     return staged(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 

@@ -79,13 +79,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """The text segments of each conversation, in order, within one partition.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are taken by number, a missing
-    number last, and equal numbers by role and text. A null role or text counts as empty. Turns out
+    number last, and equal numbers by role and text. A null role or text counts as empty; turns that name no conversation are left out. Turns out
     of order are kept and marked. Conversations stream through a task turn by turn, so a very long
     one needs no more memory than its longest turns.
     """
     plain = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     return (
-        turns.select("conv_id", "turn", plain("role"), plain("text"))
+        turns.filter("conv_id is not null")
+        .select("conv_id", "turn", plain("role"), plain("text"))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "role", "text")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.blocks import Block, RollingHash, mixed, read_counts, to_blocks, with_counts
+from cohortscreen.llm.blocks import NO_KEY, Block, RollingHash, mixed, read_counts, to_blocks, with_counts
 from cohortscreen.llm.components import connected_components
 from cohortscreen.llm.staging import staged
 
@@ -147,7 +147,8 @@ def near_duplicate_groups(
     is the smallest key that links lead to, the document's own included. Equal sets are compared once.
     Documents without words link with nothing. Candidates that hang together are joined in one trie,
     or in tries for all pairs of parts of ``part_sets`` sets where they are more, so no link is lost
-    and no task holds more than two parts. Keys are whole numbers; repeated rows come back repeated.
+    and no task holds more than two parts. Keys are whole numbers, a null key counting as
+    the smallest; repeated rows come back repeated.
     """
     blocks = to_blocks(documents, key, text)
 
@@ -213,5 +214,7 @@ def near_duplicate_groups(
     least = own.groupBy("component").agg(F.min("first").alias("component_id"))
     named = own.join(least, "component").select("own", "component_id")
     return sets.select("key", "n", "own").join(named, "own", "left").select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")
+        F.nullif("key", F.lit(NO_KEY)).alias(key),
+        F.col("n").alias("n_shingles"),
+        F.nullif(F.coalesce("component_id", "key"), F.lit(NO_KEY)).alias("component_id"),
     )

@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.blocks import Block, RollingHash, bucket_bits, read_counts, to_blocks, with_counts
+from cohortscreen.llm.blocks import NO_KEY, Block, RollingHash, bucket_bits, read_counts, to_blocks, with_counts
 
+RUN = ["shared", "lengths", "rests", "left_lengths", "lefts", "places"]  # the columns of a sorted run
 GRAM = 40  # bytes of an anchor; a window has ``length - GRAM + 1`` of them
 
 
@@ -181,11 +182,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     A byte goes if it lies in a string of ``length`` bytes that also starts earlier: in a document with a
     smaller key, or before in the same one. Strings don't reach over the end of a text; all are judged as
     the texts came in. Texts shorter than ``length`` stay whole, a null text is an empty one, and of repeated
-    rows the first stays. Keys are whole numbers. ``length`` is at least 2 * GRAM.
+    rows the first stays. Keys are whole numbers, a null key counting as the smallest. ``length`` is at least 2 * GRAM.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    kind = documents.schema[key].dataType.simpleString()
     blocks = to_blocks(documents, key, text)
     bits = bucket_bits(blocks)
 
@@ -256,15 +256,26 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     own = gone[a:b]
                     spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
                     rows.append((doc, block.data[a:b][~own].tobytes(), b - a, int(own.sum()), spans))
-                yield pd.DataFrame(rows, columns=[key, "kept", "n_bytes", "n_removed", "n_spans"])
+                yield pd.DataFrame(rows, columns=["key", "kept", "n_bytes", "n_removed", "n_spans"])
 
     counted = with_counts(blocks, lambda block: stretches(block, length).gram)
     runs = counted.mapInPandas(send, "block bigint, bucket int, " + ", ".join(f"{c} binary" for c in RUN))
     covered = runs.groupBy("bucket").applyInPandas(merge, "block bigint, covered binary")
     covered = covered.groupBy("block").agg(F.collect_list("covered").alias("covered"))
-    return blocks.join(covered, "block", "left").select("keys", "starts", "data", "covered").mapInPandas(
-        cut, f"`{key}` {kind}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+    left = blocks.join(covered, "block", "left").select("keys", "starts", "data", "covered").mapInPandas(
+        cut, "key bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
+    return left.select(
+        F.nullif("key", F.lit(NO_KEY)).cast(documents.schema[key].dataType).alias(key),
+        "kept", "n_bytes", "n_removed", "n_spans",
+    )
+
+
+def readable(kept: str) -> Column:
+    """The text of a column of kept bytes, without characters that a removed passage has cut apart."""
 
+    @F.pandas_udf("string")
+    def decode(column: pd.Series) -> pd.Series:
+        return column.map(lambda b: bytes(b).decode(errors="ignore"))
 
-RUN = ["shared", "lengths", "rests", "left_lengths", "lefts", "places"]  # the columns of a run
+    return decode(F.col(kept))

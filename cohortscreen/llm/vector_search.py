@@ -143,12 +143,12 @@ def most_similar(
 
     The score is the inner product of the components as ``floor(scale * x)``; ties go to the smaller
     key, and a row with the query's own key is left out. Null vectors and those with a null or
-    non-finite component take no part on either side. Shorter vectors count as padded with 0. All
+    non-finite component take no part on either side, nor do rows without a key. Shorter vectors count as padded with 0. All
     blocks of queries meet all blocks of vectors. Products must stay below 2**53.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    valid = lambda df: df.filter(finite).select(F.col(key).alias("id"), whole.alias("v"))
+    valid = lambda df: df.filter(finite & F.col(key).isNotNull()).select(F.col(key).alias("id"), whole.alias("v"))
     trees = _blocks(valid(vectors), block_rows, "search-trees", True)
     asked = _blocks(valid(queries), block_rows, "search-queries", False)
 
