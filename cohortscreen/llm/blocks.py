@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortscreen.llm.staging import staged
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 NO_KEY = -(1 << 63)
 
 
@@ -31,8 +31,8 @@ class Block(NamedTuple):
         return cls(np.frombuffer(keys, np.int64), np.frombuffer(starts, np.int64), np.frombuffer(raw, np.uint8))
 
 
-def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """A staged table of blocks of about 4 MB of text each; a longer text is a block of its own.
+def to_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """A staged table of blocks of about ``block_bytes`` of text each; a longer text is a block of its own.
 
     The keys are whole numbers; a null key is carried as ``NO_KEY``. A null text is an empty one.
     """
@@ -52,7 +52,7 @@ def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             for k, t in zip(batch["k"], batch["t"]):
                 raw = (t or "").encode()
-                if keys and size + len(raw) > BLOCK_BYTES:
+                if keys and size + len(raw) > block_bytes:
                     yield block()
                     keys, texts, size = [], [], 0
                 keys.append(k)
@@ -67,8 +67,8 @@ def to_blocks(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def bucket_bits(blocks: DataFrame) -> int:
-    """How many first bits of a hash name its bucket, so that a bucket's share stays as large as a block's."""
-    return max(4, math.ceil(math.log2(max(1, blocks.count()) / 4 + 1)))
+    """How many first bits of a hash name its bucket, so that a bucket's share doesn't grow with the input."""
+    return max(4, math.ceil(math.log2(max(1, blocks.count()) / 8 + 1)))
 
 
 def with_counts(blocks: DataFrame, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.blocks import NO_KEY, Block, RollingHash, mixed, read_counts, to_blocks, with_counts
+from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, mixed, read_counts, to_blocks, with_counts
 from cohortscreen.llm.components import connected_components
 from cohortscreen.llm.staging import staged
 
@@ -140,6 +140,7 @@ def near_duplicate_groups(
     words: int = 5,
     percent: int = 80,
     part_sets: int = 4000,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """For each document, the size of its n-gram set and its ``component_id``.
 
@@ -150,7 +151,7 @@ def near_duplicate_groups(
     and no task holds more than two parts. Keys are whole numbers, a null key counting as
     the smallest; repeated rows come back repeated.
     """
-    blocks = to_blocks(documents, key, text)
+    blocks = to_blocks(documents, key, text, block_bytes)
 
     def identity(items: np.ndarray) -> int:
         return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.blocks import NO_KEY, Block, RollingHash, bucket_bits, read_counts, to_blocks, with_counts
+from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, bucket_bits, read_counts, to_blocks, with_counts
 
 RUN = ["shared", "lengths", "rests", "left_lengths", "lefts", "places"]  # the columns of a sorted run
 GRAM = 40  # bytes of an anchor; a window has ``length - GRAM + 1`` of them
@@ -148,35 +148,58 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, bytes
             node //= 2
 
 
+def _slices(joined: bytes, lengths: list[int]) -> Iterator[bytes]:
+    at = 0
+    for n in lengths:
+        yield joined[at : at + n]
+        at += n
+
+
 def _covered(group: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
     """Block, first and last start of the windows that an earlier member of the group has too.
 
-    A member is its place in the corpus, (key, block, first start), and its bytes.
+    A member is its place in the corpus (key, block, first start), its bytes, and where its anchor lies
+    in them. Equal windows lie alike around the anchor, so one distance is compared at a time, and a
+    large group needs memory for one window of each member only.
     """
     group.sort()
-    whole = {m[3] for m in group}
-    seen: set[bytes] = set()
-    windows: set[bytes] = set()
-    for _, block, first, own in group:
-        count = len(own) - length + 1
+    seen, fresh = set(), []
+    for member in group:
+        _, block, first, own, _ = member
         if own in seen:
-            yield block, first, first + count - 1
-            continue
-        seen.add(own)
-        if len(whole) > 1:
-            begin = None
-            for i in range(count):
-                if own[i : i + length] in windows:
-                    begin = i if begin is None else begin
-                elif begin is not None:
-                    yield block, first + begin, first + i - 1
-                    begin = None
-            if begin is not None:
-                yield block, first + begin, first + count - 1
-            windows.update(own[i : i + length] for i in range(count))
-
-
-def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+            yield block, first, first + len(own) - length
+        else:
+            seen.add(own)
+            fresh.append(member)
+    if len(fresh) < 2:
+        return
+    found = [0] * len(fresh)
+    for distance in range(max(m[4] for m in fresh) + 1):
+        windows: set[bytes] = set()
+        for k, (_, _, _, own, anchor) in enumerate(fresh):
+            i = anchor - distance
+            if 0 <= i <= len(own) - length:
+                window = own[i : i + length]
+                if window in windows:
+                    found[k] |= 1 << i
+                else:
+                    windows.add(window)
+    for (_, block, first, _, _), bits in zip(fresh, found):
+        while bits:
+            begin = (bits & -bits).bit_length() - 1
+            run = bits >> begin
+            count = (~run & (run + 1)).bit_length() - 1
+            yield block, first + begin, first + begin + count - 1
+            bits &= ~(((1 << count) - 1) << begin)
+
+
+def remove_repeats(
+    documents: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    length: int = 100,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """For each document, the bytes ``kept`` of its text, and ``n_bytes``, ``n_removed``, ``n_spans``.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts earlier: in a document with a
@@ -186,7 +209,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    blocks = to_blocks(documents, key, text)
+    blocks = to_blocks(documents, key, text, block_bytes)
     bits = bucket_bits(blocks)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,8 +242,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         runs, lefts, places = [], [], []
         for shared, lengths, rests, sizes, before, place in zip(*(rows[c] for c in RUN)):
             runs.append(decoded(unpack(shared), unpack(lengths), unpack(rests)))
-            ends, before = np.cumsum(np.frombuffer(unpack(sizes), "<u2"), dtype=np.int64).tolist(), unpack(before)
-            lefts.append(before[a:b] for a, b in zip([0, *ends], ends))
+            lefts.append(_slices(unpack(before), np.frombuffer(unpack(sizes), "<u2").tolist()))
             places.append(map(tuple, np.frombuffer(unpack(place), "<i8").reshape(-1, 2).tolist()))
         numbers, group = rows["block"].tolist(), []
         found: dict[int, list] = {}
@@ -235,7 +257,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             if shared < GRAM:
                 close()
             doc, first = next(places[run])
-            group.append((doc, numbers[run], first, next(lefts[run]) + suffix))
+            left = next(lefts[run])
+            group.append((doc, numbers[run], first, left + suffix, len(left)))
         close()
         out = [(b, np.array(x, "<i8").tobytes()) for b, x in found.items()]
         return pd.DataFrame(out, columns=["block", "covered"])
