@@ -41,7 +41,7 @@ class _Words(dict):
     behind them, so each form is tokenized once.
     """
 
-    def __init__(self, path: str, limit: int = 2_000_000):
+    def __init__(self, path: str, limit: int = 1_400_000):
         super().__init__()
         self.encode, self.limit, self.stems = _tokenizer(path).encode, limit, {}
 
@@ -52,18 +52,18 @@ class _Words(dict):
         text = text.lower() if text.isascii() else text
         found = self.stems.get(text)
         if found is None:
-            found = self.stems[text] = self.ids(text)
+            found = self.ids(text)
+            if len(self) + len(self.stems) < self.limit:
+                self.stems[text] = found
         return found
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 100 or "<|" in word:
             return self.ids(word)
-        if len(self) + len(self.stems) > self.limit:
-            self.clear()
-            self.stems.clear()
         ending = ENDING.fullmatch(word)
         found = self.part(ending[1]) + self.part(ending[2]) if ending else self.part(word)
-        self[word] = found
+        if len(self) + len(self.stems) < self.limit:  # frequent words come early
+            self[word] = found
         return found
 
 
@@ -106,8 +106,12 @@ def pack(
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [encode(t or "") for t in batch["_text"]]
-            yield pd.DataFrame({key: batch[key], "_source": batch["_source"], "_ids": ids, "doc_tokens": [len(x) // 4 for x in ids]})
+            ids, counts = [], []
+            for t in batch["_text"]:
+                own = np.frombuffer(encode(t or ""), "<u4")
+                counts.append(len(own))
+                ids.append(own.astype("<u2" if own.max(initial=0) < 1 << 16 else "<u4").tobytes())
+            yield pd.DataFrame({key: batch[key], "_source": batch["_source"], "_ids": ids, "doc_tokens": counts})
 
     rows = documents.select(key, F.col(text).alias("_text"), source_key(source).alias("_source"))
     rows = rows.mapInPandas(tokenized, f"`{key}` {kind}, _source string, _ids binary, doc_tokens bigint")
@@ -129,7 +133,7 @@ def pack(
         for batch in batches:
             pieces = []
             for doc, ids, n, seg, at in zip(batch[key], batch["_ids"], batch["doc_tokens"], batch["_segment"], batch["_at"]):
-                start = 0
+                start, ids = 0, np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4").astype("<u4").tobytes()
                 while start < n:
                     sequence, offset = divmod(at + start, length)
                     size = min(length - offset, n - start)
