@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscreen.operators import arrivals, grading
-from cohortscreen.session import new_work_path, shared_root
+from cohortscreen.session import new_work_path
 from cohortscreen.schemas import RESULT_SCHEMA
 from cohortscreen.sources import tables
 from cohortscreen.streaming import arrivals as stream
@@ -50,35 +47,34 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.late_arrivals(_arrivals(spark, folder))
 
 
-def _streamed(spark: SparkSession, folder: str) -> str:
-    """Bring the stream over the folder's arrivals table up to date; returns its state folder.
+def _streamed(spark: SparkSession, folder: str, state: str | None) -> str:
+    """Read the whole arrivals table as a stream; returns the state folder.
 
-    The state folder is fixed per source folder, so each call resumes the same stream from
-    its checkpoint and processes only files it has not seen; the views below all read the
-    same current versions.
+    Without a ``state`` folder the stream starts afresh. With one that an earlier call was given,
+    it resumes there and reads only new files. The pattern in the path makes the table a set of
+    files to watch, whether it is one file or a folder of them.
     """
-    source = os.path.abspath(folder) if "://" not in folder else folder
-    state = f"{shared_root(spark)}/cohortscreen/arrivals-stream-{hashlib.sha1(source.encode()).hexdigest()[:16]}"
-    stream.run_to_end(spark, folder, state, file_glob="record_arrivals.parquet")
+    state = state or new_work_path(spark, "arrivals-stream")
+    stream.run_to_end(spark, f"{folder}/record_arrivals.parque[t]", state)
     return state
 
 
-def stream_screen_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_screen_arrivals(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Read the feed as a stream; one current graded result per record id."""
-    return stream.screened_arrivals(spark, _streamed(spark, folder))
+    return stream.screened_arrivals(spark, _streamed(spark, folder, state))
 
 
-def stream_population_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return stream.arrivals_population_summary(spark, _streamed(spark, folder))
+def stream_population_summary(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream.arrivals_population_summary(spark, _streamed(spark, folder, state))
 
 
-def stream_daily_crisis_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return stream.daily_crisis_counts(spark, _streamed(spark, folder))
+def stream_daily_crisis_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream.daily_crisis_counts(spark, _streamed(spark, folder, state))
 
 
-def stream_confirmed_diabetes(spark: SparkSession, folder: str) -> DataFrame:
-    return stream.arrivals_confirmed_diabetes(spark, _streamed(spark, folder))
+def stream_confirmed_diabetes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream.arrivals_confirmed_diabetes(spark, _streamed(spark, folder, state))
 
 
-def stream_latest_per_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return stream.arrivals_latest_per_patient(spark, _streamed(spark, folder))
+def stream_latest_per_patient(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return stream.arrivals_latest_per_patient(spark, _streamed(spark, folder, state))

@@ -50,8 +50,11 @@ def write_batch(batch: DataFrame, batch_id: int, state_path: str) -> None:
 def arrivals_stream(
     spark: SparkSession, source_path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The arrivals table folder as a streaming source of Parquet files."""
-    reader = spark.readStream.schema(ARRIVAL_SCHEMA)
+    """The arrivals table folder as a streaming source of Parquet files.
+
+    Files count however old they are: a delivery may keep the date of its making.
+    """
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

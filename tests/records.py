@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from cohortscreen.schemas import RECORD_SCHEMA, RESULT_SCHEMA
 
 
@@ -20,36 +22,37 @@ def results_df(spark, rows):
     return spark.createDataFrame(data, RESULT_SCHEMA)
 
 
-# The 14 golden records: (id, patient, age, gender, region, ts, glucose, total, ldl, hdl, tri, heartRate, pressure).
-GOLDEN = [
-    (1, 1, 20, "M", "Southeast", 1324, 44, 180, 80, 69, 140, 60, "80/69"),
-    (2, 2, 25, "F", "Northwest", 1325, 200, 230, 135, 45, 152, 70, "121/79"),
-    (3, 3, 24, "F", "Northwest", 1349, 127, 201, 170, 52, 501, 70, "160/90"),
-    (4, 4, 72, "M", "Northeast", 1390, 80, 190, 101, 70, 130, 60, "160/110"),
-    (5, 5, 42, "F", "Northeast", 1432, 89, 220, 130, 45, 170, 70, "180/150"),
-    (6, 6, 50, "M", "Northeast", 1460, 101, 241, 191, 30, 480, 60, "140/90"),
-    (7, 7, 29, "M", "Southeast", 1480, 46, 190, 100, 80, 140, 70, "60/62"),
-    (8, 8, 37, "M", "Southeast", 1520, 40, 180, 121, 70, 149, 60, "146/99"),
-    (9, 9, 48, "F", "Northwest", 1549, 93, 204, 165, 41, 161, 70, "158/92"),
-    (10, 10, 63, "M", "Northwest", 1570, 112, 241, 191, 39, 201, 60, "123/80"),
-    (11, 2, 25, "F", "Northwest", 1589, 149, 194, 90, 64, 140, 70, "165/97"),
-    (12, 11, 41, "M", "Southeast", 1621, 63, 224, 125, 42, 151, 60, "119/90"),
-    (13, 12, 21, "F", "Northwest", 1623, 122, 238, 153, 29, 210, 70, "111/70"),
-    (14, 3, 24, "F", "Northwest", 1901, 124, 247, 189, 41, 510, 70, "143/101"),
+# Fourteen made-up visits of ten patients:
+# (id, patient, age, gender, region, ts, glucose, total, ldl, hdl, tri, heartRate, pressure).
+SAMPLE = [
+    (301, 21, 33, "F", "Harbor", 5000, 88, 170, 95, 62, 110, 71, "112/74"),
+    (302, 22, 58, "M", "Harbor", 5100, 131, 252, 172, 36, 260, 80, "148/88"),
+    (303, 22, 58, "M", "Harbor", 5900, 140, 260, 195, 38, 505, 77, "162/96"),
+    (304, 23, 47, "F", "Valley", 5200, 104, 212, 118, 55, 155, 66, "126/78"),
+    (305, 24, 64, "M", "Valley", 5300, 43, 188, 99, 48, 140, 59, "184/102"),
+    (306, 25, 29, "F", "Hills", 5400, 92, 199, 133, 61, 149, 64, "117/73"),
+    (307, 25, 30, "F", "Hills", 5950, 90, 182, 88, 57, 133, 63, "115/72"),
+    (308, 26, 71, "M", "Hills", 5500, 128, 233, 164, 39, 210, 88, "155/93"),
+    (309, 27, 52, "F", "Harbor", 5600, 97, 245, 191, 33, 520, 73, "134/84"),
+    (310, 28, 38, "M", "Valley", 5700, 118, 205, 107, 44, 176, 69, "138/91"),
+    (311, 29, 45, "F", "Valley", 5800, 77, 176, 90, 66, 97, 62, "109/68"),
+    (312, 30, 60, "M", "Hills", 5810, 125, 240, 155, 52, 188, 75, "171/89"),
+    (313, 21, 34, "F", "Harbor", 5990, 86, 173, 97, 63, 121, 70, "114/76"),
+    (314, 24, 65, "M", "Valley", 5995, 52, 190, 100, 50, 145, 61, "122/77"),
 ]
 
 
-def golden_rows():
-    return [(i, p, a, g, r, t, gl, (to, l, h, tr), hr, bp) for i, p, a, g, r, t, gl, to, l, h, tr, hr, bp in GOLDEN]
+def sample_rows():
+    return [(i, p, a, g, r, t, gl, (to, l, h, tr), hr, bp) for i, p, a, g, r, t, gl, to, l, h, tr, hr, bp in SAMPLE]
 
 
-def golden_json_lines(missing_colon: bool = False):
+def sample_json_lines(missing_colon: bool = False):
+    """The sample as JSON lines; ``missing_colon`` drops one behind a key of the first line."""
+    names = ("id", "patientId", "age", "gender", "region", "timestamp", "glucoseLvl", "cholesterol", "heartRate", "bloodPressure")
     lines = []
-    for i, p, a, g, r, t, gl, to, l, h, tr, hr, bp in GOLDEN:
-        ldl = f'"ldl"{l}' if (missing_colon and i == 1) else f'"ldl":{l}'
-        lines.append(
-            f'{{"id":{i},"patientId":{p},"age":{a},"gender":"{g}", "region":"{r}", "timestamp":{t}, '
-            f'"glucoseLvl":{gl} , "cholesterol":{{"total":{to},{ldl},"hdl":{h},"triglycerides":{tr}}}, '
-            f'"heartRate":{hr}, "bloodPressure":"{bp}"}}'
-        )
+    for *head, lipids, rate, pressure in sample_rows():
+        panel = dict(zip(("total", "ldl", "hdl", "triglycerides"), lipids))
+        lines.append(json.dumps(dict(zip(names, (*head, panel, rate, pressure)))))
+    if missing_colon:
+        lines[0] = lines[0].replace('"hdl": ', '"hdl"')
     return lines

@@ -1,4 +1,4 @@
-"""Graders, checks and the golden end-to-end screening case."""
+"""Graders, checks and the sample end-to-end screening case."""
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,53 +6,55 @@ from pyspark.sql import functions as F
 
 from cohortscreen import rules
 from cohortscreen.operators import grading, histories, population, validation
-from tests.records import golden_rows, record, records_df
-
-GOLDEN_STATUSES = {
-    1: ["Normal", "desirable", "desirable", "less risk", "desirable", "Abnormally low"],
-    2: ["Prehypertension", "borderline high", "borderline high", "normal", "borderline high", "Diabetes"],
-    3: ["High Blood Pressure - stage 2", "borderline high", "high", "normal", "very high", "Diabetes"],
-    4: ["Hypertensive Crisis", "desirable", "near desirable", "less risk", "desirable", "Normal"],
-    5: ["Hypertensive Crisis", "borderline high", "borderline high", "normal", "borderline high", "Normal"],
-    6: ["High Blood Pressure - stage 1", "high", "very high", "major risk", "high", "Pre-Diabetes"],
-    7: ["Normal", "desirable", "desirable", "less risk", "desirable", "Normal"],
-    8: ["High Blood Pressure - stage 1", "desirable", "near desirable", "less risk", "desirable", "Abnormally low"],
-    9: ["High Blood Pressure - stage 1", "borderline high", "high", "normal", "borderline high", "Normal"],
-    10: ["Prehypertension", "high", "very high", "major risk", "high", "Pre-Diabetes"],
-    11: ["High Blood Pressure - stage 2", "desirable", "desirable", "less risk", "desirable", "Diabetes"],
-    12: ["High Blood Pressure - stage 1", "borderline high", "near desirable", "normal", "borderline high", "Normal"],
-    13: ["Normal", "borderline high", "borderline high", "major risk", "high", "Pre-Diabetes"],
-    14: ["High Blood Pressure - stage 2", "high", "high", "normal", "very high", "Pre-Diabetes"],
+from tests.records import sample_rows, record, records_df
+
+SAMPLE_STATUSES = {
+    301: ["Normal", "desirable", "desirable", "less risk", "desirable", "Normal"],
+    302: ["High Blood Pressure - stage 1", "high", "high", "major risk", "high", "Diabetes"],
+    303: ["High Blood Pressure - stage 2", "high", "very high", "major risk", "very high", "Diabetes"],
+    304: ["Prehypertension", "borderline high", "near desirable", "normal", "borderline high", "Pre-Diabetes"],
+    305: ["Hypertensive Crisis", "desirable", "desirable", "normal", "desirable", "Abnormally low"],
+    306: ["Normal", "desirable", "borderline high", "less risk", "desirable", "Normal"],
+    307: ["Normal", "desirable", "desirable", "normal", "desirable", "Normal"],
+    308: ["High Blood Pressure - stage 1", "borderline high", "high", "major risk", "high", "Diabetes"],
+    309: ["Prehypertension", "high", "very high", "major risk", "very high", "Normal"],
+    310: ["High Blood Pressure - stage 1", "borderline high", "near desirable", "normal", "borderline high", "Pre-Diabetes"],
+    311: ["Normal", "desirable", "desirable", "less risk", "desirable", "Normal"],
+    312: ["High Blood Pressure - stage 2", "high", "borderline high", "normal", "borderline high", "Pre-Diabetes"],
+    313: ["Normal", "desirable", "desirable", "less risk", "desirable", "Normal"],
+    314: ["Prehypertension", "desirable", "desirable", "normal", "desirable", "Normal"],
 }
 
-GOLDEN_REPORT = (
+# Of ten patients, the newest visit of 22, 26, 28 and 30 shows high pressure, of 22 and 27 high
+# cholesterol, and of 21, 25 and 29 a healthy patient; 22 has two positive glucose tests.
+SAMPLE_REPORT = (
     "******************************************\n"
-    "Patients with High Blood Pressure: 67%\n"
-    "Patients with High Cholesterol: 17%\n"
-    "Patients with Diabetes: 8%\n"
+    "Patients with High Blood Pressure: 40%\n"
+    "Patients with High Cholesterol: 20%\n"
+    "Patients with Diabetes: 10%\n"
     "******************************************\n"
-    "Healthy Patients: 17%\n"
+    "Healthy Patients: 30%\n"
     "******************************************\n"
 )
 
 
-def test_golden_findings_in_result_order(spark):
-    results = grading.patient_results(records_df(spark, golden_rows())).collect()
+def test_sample_findings_in_result_order(spark):
+    results = grading.patient_results(records_df(spark, sample_rows())).collect()
     assert len(results) == 14
     for r in results:
         assert [f["name"] for f in r["healthResults"]] == list(rules.FINDING_ORDER)
-        assert [f["status"] for f in r["healthResults"]] == GOLDEN_STATUSES[r["recordId"]]
+        assert [f["status"] for f in r["healthResults"]] == SAMPLE_STATUSES[r["recordId"]]
 
 
-def test_golden_summary_and_report(spark):
-    summary = population.population_summary(grading.patient_results(records_df(spark, golden_rows()))).first()
+def test_sample_summary_and_report(spark):
+    summary = population.population_summary(grading.patient_results(records_df(spark, sample_rows()))).first()
     assert (summary.high_blood_pressure_pct, summary.high_cholesterol_pct, summary.diabetes_pct, summary.healthy_pct) == (
-        67,
-        17,
-        8,
-        17,
+        40,
+        20,
+        10,
+        30,
     )
-    assert summary.report == GOLDEN_REPORT
+    assert summary.report == SAMPLE_REPORT
 
 
 def _status(spark, grader, **kw):
@@ -101,12 +103,13 @@ def test_lipid_edges(spark, grader, index, value, status):
     assert _status(spark, grader, lipids=tuple(lipids)) == status
 
 
+# Both sides of each threshold, alone and against a better other value.
 PRESSURE_CASES = {
-    "Normal": ["119/79", "110/40", "60/62"],
-    "Prehypertension": ["120/70", "119/80", "121/81", "120/79"],
-    "High Blood Pressure - stage 1": ["130/93", "145/89", "110/90", "140/89", "139/90", "140/90"],
-    "High Blood Pressure - stage 2": ["160/99", "159/100", "158/109", "170/108"],
-    "Hypertensive Crisis": ["170/110", "180/100", "180/109", "180/110", "200/180"],
+    "Normal": ["119/79", "90/50"],
+    "Prehypertension": ["120/60", "100/80", "139/89"],
+    "High Blood Pressure - stage 1": ["140/60", "100/90", "159/99"],
+    "High Blood Pressure - stage 2": ["160/60", "100/100", "179/109"],
+    "Hypertensive Crisis": ["180/60", "100/110", "230/140"],
 }
 
 
@@ -124,7 +127,7 @@ def test_pressure_text_accepted(spark, bp, s, d):
 # Made-up malformed pressure texts, one per way a text can be wrong.
 @pytest.mark.parametrize(
     "bp",
-    ["119/79sdf", "-119/79", "2/", "/80", "1/2/3", "120//80", "120.0/80", "0/80", "2147483648/80", " 120/80",
+    ["118/76mm", "-118/76", "7/", "/80", "1/2/3", "120//80", "120.0/80", "0/80", "2147483648/80", " 120/80",
      "120/80\n", "", None, "120 / 80", "１２０/80", "120/80x", "130-85", "130/85 mmHg"],
 )
 def test_bad_pressure_fails_the_job(spark, bp):
@@ -133,7 +136,7 @@ def test_bad_pressure_fails_the_job(spark, bp):
         df.collect()
 
 
-@pytest.mark.parametrize("lipids", [(-1, 3, 2, 3), (4, 3, -1, 3), (4, 0, 0, 3), (4, 3, 2, 0), (None, 3, 2, 3)])
+@pytest.mark.parametrize("lipids", [(-180, 90, 50, 120), (180, 0, 50, 120), (180, 90, -5, 120), (180, 90, 50, 0), (None, 90, 50, 120)])
 def test_bad_lipids_fail_even_a_count(spark, lipids):
     df = validation.validate_cholesterol(records_df(spark, [record(7, 1, 1, lipids=lipids)]))
     with pytest.raises(PySparkException, match=r"incorrect value\(s\) cholesterol with record id: 7"):
@@ -148,7 +151,7 @@ def test_bad_glucose_fails_even_a_count(spark, glucose):
 
 
 def test_lipid_panel_is_four_findings_per_record(spark):
-    rows = grading.grade_lipid_panel(records_df(spark, golden_rows())).collect()
+    rows = grading.grade_lipid_panel(records_df(spark, sample_rows())).collect()
     assert len(rows) == 56
     assert {r["name"] for r in rows} == {"total_cholesterol", "ldl_cholesterol", "hdl_cholesterol", "triglycerides"}
 
@@ -165,14 +168,14 @@ def test_shared_id_merges_only_on_the_join_path(spark):
 
 
 def test_findings_order_restored_after_shuffle(spark):
-    findings = grading.all_findings(records_df(spark, golden_rows())).repartition(7).orderBy(F.rand(3))
+    findings = grading.all_findings(records_df(spark, sample_rows())).repartition(7).orderBy(F.rand(3))
     for r in histories.findings_by_record(findings).collect():
         assert [f["name"] for f in r.healthResults] == list(rules.FINDING_ORDER)
-        assert [f["status"] for f in r.healthResults] == GOLDEN_STATUSES[r.recordId]
+        assert [f["status"] for f in r.healthResults] == SAMPLE_STATUSES[r.recordId]
 
 
 def test_same_answer_after_repartitioning(spark):
-    records = records_df(spark, golden_rows())
+    records = records_df(spark, sample_rows())
     a = population.population_summary(grading.patient_results(records)).first()
     b = population.population_summary(grading.patient_results(records.repartition(5).orderBy(F.rand(1)))).first()
     assert a == b

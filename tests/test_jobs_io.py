@@ -10,12 +10,12 @@ from cohortscreen.plans import screening
 from cohortscreen.schemas import ARRIVAL_SCHEMA, LINE_SCHEMA
 from cohortscreen.sources import results_io
 from tests.helpers import spark_rows
-from tests.records import golden_json_lines, golden_rows, record, records_df
-from tests.test_grading import GOLDEN_REPORT
+from tests.records import sample_json_lines, sample_rows, record, records_df
+from tests.test_grading import SAMPLE_REPORT
 
 
 def test_results_round_trip_and_existing_folder(spark, scratch):
-    results = grading.patient_results(records_df(spark, golden_rows()))
+    results = grading.patient_results(records_df(spark, sample_rows()))
     out = f"{scratch}/results"
     results_io.write_results(results, out)
     assert spark_rows(results_io.read_results(spark, out)) == spark_rows(results)
@@ -27,7 +27,7 @@ def test_results_round_trip_and_existing_folder(spark, scratch):
 
 def test_overlapping_output_is_refused(spark, scratch):
     src = f"{scratch}/in"
-    records_df(spark, golden_rows()).write.parquet(src)
+    records_df(spark, sample_rows()).write.parquet(src)
     with pytest.raises(ValueError, match="overlaps"):
         screening.screen_population(spark, src, src, overwrite=True)
     with pytest.raises(ValueError, match="overlaps"):
@@ -35,32 +35,32 @@ def test_overlapping_output_is_refused(spark, scratch):
     assert spark.read.parquet(src).count() == 14
 
 
-def test_screen_population_golden_json(spark, scratch):
-    src = f"{scratch}/golden.jsonl"
+def test_screen_population_sample_json(spark, scratch):
+    src = f"{scratch}/sample.jsonl"
     with open(src, "w") as f:
-        f.write("\n".join(golden_json_lines()) + "\n")
+        f.write("\n".join(sample_json_lines()) + "\n")
     summary = screening.screen_population(spark, src, f"{scratch}/out", fmt="json").first()
-    assert summary.report == GOLDEN_REPORT
+    assert summary.report == SAMPLE_REPORT
     saved = [line for p in os.listdir(f"{scratch}/out") if p.endswith(".json") for line in open(f"{scratch}/out/{p}")]
     assert len(saved) == 14
     assert saved[0].startswith('{"patientId":')
 
 
 def test_missing_colon_fails_unless_repaired(spark, scratch):
-    src = f"{scratch}/golden.jsonl"
+    src = f"{scratch}/sample.jsonl"
     with open(src, "w") as f:
-        f.write("\n".join(golden_json_lines(missing_colon=True)) + "\n")
+        f.write("\n".join(sample_json_lines(missing_colon=True)) + "\n")
     with pytest.raises(PySparkException, match="malformed"):
         screening.screen_population(spark, src, f"{scratch}/out", fmt="json")
     assert not os.path.exists(f"{scratch}/out")
     s = screening.screen_population(spark, src, f"{scratch}/out2", fmt="json", repair_missing_colon=True).first()
-    assert s.report == GOLDEN_REPORT
+    assert s.report == SAMPLE_REPORT
 
 
 def test_screen_population_writes_nothing_on_bad_input(spark, scratch):
     # Made-up input whose third record has a corrupted pressure text.
     src = f"{scratch}/in"
-    records_df(spark, golden_rows()[:2] + [record(3, 3, 3, bp="160/90dfsa")]).write.parquet(src)
+    records_df(spark, sample_rows()[:2] + [record(3, 3, 3, bp="131/85abc")]).write.parquet(src)
     out = f"{scratch}/out"
     with pytest.raises(PySparkException, match="incorrect blood pressure format"):
         screening.screen_population(spark, src, out)
@@ -70,7 +70,7 @@ def test_screen_population_writes_nothing_on_bad_input(spark, scratch):
 
 def test_screen_population_existing_output(spark, scratch):
     src = f"{scratch}/in"
-    records_df(spark, golden_rows()).write.parquet(src)
+    records_df(spark, sample_rows()).write.parquet(src)
     out = f"{scratch}/out"
     screening.screen_population(spark, src, out)
     with pytest.raises(FileExistsError):
@@ -80,7 +80,7 @@ def test_screen_population_existing_output(spark, scratch):
     with pytest.raises(PySparkException):
         screening.screen_population(spark, bad, out, overwrite=True)
     assert results_io.read_results(spark, out).count() == 14
-    assert screening.screen_population(spark, src, out, overwrite=True).first().report == GOLDEN_REPORT
+    assert screening.screen_population(spark, src, out, overwrite=True).first().report == SAMPLE_REPORT
 
 
 def test_screen_population_empty_input(spark, scratch):
@@ -91,7 +91,7 @@ def test_screen_population_empty_input(spark, scratch):
 
 
 def test_strict_intake_job_fails_and_writes_nothing(spark, scratch):
-    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(golden_json_lines(missing_colon=True))], LINE_SCHEMA)
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(sample_json_lines(missing_colon=True))], LINE_SCHEMA)
     out = f"{scratch}/out"
     with pytest.raises(PySparkException):
         screening.screen_intake_lines_strict(lines, out)
@@ -99,10 +99,10 @@ def test_strict_intake_job_fails_and_writes_nothing(spark, scratch):
 
 
 def test_screen_intake_lines_repairs_and_summarizes(spark, scratch):
-    texts = golden_json_lines(missing_colon=True) + ["{broken", ""]
+    texts = sample_json_lines(missing_colon=True) + ["{broken", ""]
     lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], LINE_SCHEMA)
     s = screening.screen_intake_lines(spark, lines, f"{scratch}/out", f"{scratch}/state").first()
-    assert s.report == GOLDEN_REPORT
+    assert s.report == SAMPLE_REPORT
     assert screening.quarantined_lines(spark, f"{scratch}/state").count() == 1
 
 
@@ -119,7 +119,7 @@ def test_export_by_region_keeps_region_text(spark, scratch):
 
 
 def test_merge_twice_gives_the_same_table(spark):
-    records = records_df(spark, golden_rows())
+    records = records_df(spark, sample_rows())
     def arrival(t, rec):
         return (t,) + rec
 
@@ -128,9 +128,9 @@ def test_merge_twice_gives_the_same_table(spark):
     t0 = dt.datetime(2026, 1, 1)
     feed = spark.createDataFrame(
         [
-            arrival(t0, record(1, 1, 1324, glucose=300)),
-            arrival(t0 + dt.timedelta(days=1), record(1, 1, 1324, glucose=50)),
-            arrival(t0 + dt.timedelta(days=2), record(1, 1, 1324, bp="130-85")),
+            arrival(t0, record(301, 21, 5000, glucose=300)),
+            arrival(t0 + dt.timedelta(days=1), record(301, 21, 5000, glucose=50)),
+            arrival(t0 + dt.timedelta(days=2), record(301, 21, 5000, bp="130-85")),
             arrival(t0, record(99, 5, 2000)),
             arrival(t0, record(99, 5, 2000)),
         ],

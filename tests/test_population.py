@@ -26,61 +26,50 @@ def test_empty_input_gives_zeros(spark):
     assert population.patient_count(empty).first().patients == 0
 
 
-def test_healthy_pairings_of_hdl_and_glucose(spark):
-    rows = []
-    pid = 0
-    for hdl in (r.HDL_NORMAL, r.HDL_LESS_RISK):
-        for glucose in (r.GLUCOSE_LOW, r.GLUCOSE_NORMAL):
-            pid += 1
-            rows.append((pid, pid, 1, [r.BP_NORMAL, r.TOTAL_DESIRABLE, r.LDL_DESIRABLE, hdl, r.TRI_DESIRABLE, glucose]))
-    for _ in range(3):
-        pid += 1
-        rows.append((pid, pid, 1, UNHEALTHY_LIST))
-    assert ratio(population.healthy_ratio(results_df(spark, rows))) == pytest.approx(4 / 7, abs=1e-4)
-
-
-def test_healthy_uses_the_latest_result(spark):
-    rows = [
-        (1, 1, 1, HEALTHY_LIST), (1, 2, 2, [r.BP_CRISIS] + HEALTHY_LIST[1:]),
-        (2, 3, 1, HEALTHY_LIST), (2, 4, 2, [r.BP_CRISIS] + HEALTHY_LIST[1:]),
-        (3, 5, 1, HEALTHY_LIST),
-        (4, 6, 1, UNHEALTHY_LIST), (5, 7, 1, UNHEALTHY_LIST), (6, 8, 1, UNHEALTHY_LIST),
+def test_healthy_allows_either_good_hdl_and_low_glucose(spark):
+    lists = [
+        [r.BP_NORMAL, r.TOTAL_DESIRABLE, r.LDL_DESIRABLE, hdl, r.TRI_DESIRABLE, glucose]
+        for hdl in (r.HDL_NORMAL, r.HDL_LESS_RISK, r.HDL_MAJOR_RISK)
+        for glucose in (r.GLUCOSE_LOW, r.GLUCOSE_NORMAL, r.GLUCOSE_DIABETES)
     ]
-    assert ratio(population.healthy_ratio(results_df(spark, rows))) == pytest.approx(1 / 6, abs=1e-4)
+    rows = [(i, i, 1, findings) for i, findings in enumerate(lists)]
+    assert ratio(population.healthy_ratio(results_df(spark, rows))) == pytest.approx(4 / 9, abs=1e-4)
 
 
-def test_high_pressure_ratio(spark):
-    grades = [r.BP_STAGE_1, r.BP_STAGE_2, r.BP_CRISIS, r.BP_CRISIS, r.BP_NORMAL, r.BP_PREHYPERTENSION]
-    rows = [(i, i, 1, [g]) for i, g in enumerate(grades)]
-    assert ratio(population.high_blood_pressure_ratio(results_df(spark, rows))) == pytest.approx(4 / 6, abs=1e-4)
+def test_a_patient_counts_by_the_newest_result(spark):
+    """Patient 1 recovers, patient 2 falls ill, patient 3 has results out of order."""
     rows = [
-        (1, 1, 1, [r.BP_STAGE_1]), (1, 2, 2, [r.BP_NORMAL]),
-        (2, 3, 1, [r.BP_STAGE_2]), (2, 4, 2, [r.BP_PREHYPERTENSION]),
-        (3, 5, 1, [r.BP_CRISIS]), (4, 6, 1, [r.BP_NORMAL]), (5, 7, 1, [r.BP_NORMAL]),
+        (1, 1, 10, UNHEALTHY_LIST), (1, 2, 20, HEALTHY_LIST),
+        (2, 3, 10, HEALTHY_LIST), (2, 4, 30, UNHEALTHY_LIST),
+        (3, 5, 40, HEALTHY_LIST), (3, 6, 15, UNHEALTHY_LIST),
     ]
-    assert ratio(population.high_blood_pressure_ratio(results_df(spark, rows))) == pytest.approx(1 / 5, abs=1e-4)
+    df = results_df(spark, rows)
+    assert ratio(population.healthy_ratio(df)) == pytest.approx(2 / 3, abs=1e-4)
+    assert ratio(population.high_blood_pressure_ratio(df)) == pytest.approx(1 / 3, abs=1e-4)
+
+
+def test_each_high_grade_counts_as_high_pressure(spark):
+    grades = (r.BP_NORMAL, r.BP_PREHYPERTENSION, r.BP_STAGE_1, r.BP_STAGE_2, r.BP_CRISIS)
+    rows = [(i, i, 1, [g]) for i, g in enumerate(grades)]
+    assert ratio(population.high_blood_pressure_ratio(results_df(spark, rows))) == pytest.approx(3 / 5, abs=1e-4)
 
 
 def test_diabetes_needs_two_positives_anywhere(spark):
-    rows = [(1, 1, 1, [r.GLUCOSE_DIABETES]), (2, 2, 1, [r.GLUCOSE_NORMAL]), (3, 3, 1, [r.GLUCOSE_NORMAL]), (4, 4, 1, [r.GLUCOSE_LOW])]
-    assert ratio(population.diabetes_ratio(results_df(spark, rows))) == 0.0
+    """Patient 7 is positive twice with other results between, 8 once, 9 never."""
     rows = [
-        (1, 1, 1, [r.GLUCOSE_DIABETES]), (1, 2, 2, [r.GLUCOSE_NORMAL]), (1, 3, 3, [r.GLUCOSE_DIABETES]),
-        (2, 4, 1, [r.GLUCOSE_NORMAL]), (3, 5, 1, [r.GLUCOSE_NORMAL]), (4, 6, 1, [r.GLUCOSE_DIABETES]),
+        (7, 1, 5, [r.GLUCOSE_DIABETES]), (7, 2, 6, [r.GLUCOSE_LOW]), (7, 3, 7, []), (7, 4, 8, [r.GLUCOSE_DIABETES]),
+        (8, 5, 5, [r.GLUCOSE_DIABETES]), (9, 6, 5, [r.GLUCOSE_NORMAL]),
     ]
     out = population.diabetes_ratio(results_df(spark, rows)).first()
-    assert (out.patients, out.confirmed) == (4, 1)
-    assert out.ratio == pytest.approx(0.25, abs=1e-4)
-
-
-def test_high_cholesterol_ignores_list_order_and_older_results(spark):
-    qualify = [r.TOTAL_HIGH, r.HDL_MAJOR_RISK, r.TRI_VERY_HIGH, r.LDL_HIGH]
-    not_quite = [r.TOTAL_BORDERLINE, r.HDL_MAJOR_RISK, r.TRI_HIGH, r.LDL_VERY_HIGH]
-    rows = [(i, i, 1, qualify) for i in range(4)] + [(10 + i, 10 + i, 1, not_quite) for i in range(7)]
-    assert ratio(population.high_cholesterol_ratio(results_df(spark, rows))) == pytest.approx(4 / 11, abs=1e-4)
-    rows = [(1, 1, 1, qualify), (1, 2, 2, not_quite), (2, 3, 1, qualify), (2, 4, 2, not_quite),
-            (3, 5, 1, not_quite), (4, 6, 1, not_quite)]
-    assert ratio(population.high_cholesterol_ratio(results_df(spark, rows))) == 0.0
+    assert (out.patients, out.confirmed) == (3, 1)
+    assert out.ratio == pytest.approx(1 / 3, abs=1e-4)
+
+
+def test_high_cholesterol_needs_all_four_in_any_order(spark):
+    high = [r.TRI_HIGH, r.LDL_VERY_HIGH, r.TOTAL_HIGH, r.HDL_MAJOR_RISK]
+    milder = [r.TRI_BORDERLINE, r.LDL_BORDERLINE, r.TOTAL_BORDERLINE, r.HDL_NORMAL]
+    rows = [(0, 0, 1, high)] + [(i + 1, i + 1, 1, high[:i] + [milder[i]] + high[i + 1 :]) for i in range(4)]
+    assert ratio(population.high_cholesterol_ratio(results_df(spark, rows))) == pytest.approx(1 / 5, abs=1e-4)
 
 
 def test_list_tests_need_exact_text(spark):

@@ -75,3 +75,18 @@ def test_replayed_batch_is_not_doubled(spark, data_dir, scratch):
     stream.write_batch(feed, 0, state)
     stream.write_batch(feed, 0, state)
     assert stream.message_log(spark, state).count() == 200
+
+
+def test_stream_job_reads_a_table_of_old_files_and_resumes(spark, data_dir, scratch):
+    from cohortscreen.plans import arrival_jobs
+
+    table = f"{scratch}/record_arrivals.parquet"
+    feed = tables.record_arrivals(spark, os.path.join(data_dir, "sf0.001"))
+    feed.repartition(3).write.parquet(table)
+    for name in os.listdir(table):
+        os.utime(f"{table}/{name}", (1_500_000_000, 1_500_000_000))
+    expected = arrivals.current_arrivals(feed).count()
+    state = f"{scratch}/state"
+    assert arrival_jobs.stream_screen_arrivals(spark, scratch, state).count() == expected > 0
+    assert arrival_jobs.stream_screen_arrivals(spark, scratch, state).count() == expected
+    assert arrival_jobs.stream_screen_arrivals(spark, scratch).count() == expected
