@@ -141,5 +141,5 @@ def test_merge_twice_gives_the_same_table(spark):
     twice = arrivals.merge_into_results(once, current)
     assert spark_rows(once) == spark_rows(twice)
     assert once.count() == 15
-    r1 = [x for x in once.collect() if x.recordId == 1][0]
+    r1 = [x for x in once.collect() if x.recordId == 301][0]
     assert r1.healthResults[5].status == "Normal"
