@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortscreen.llm.staging import staged
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 NO_KEY = -(1 << 63)
 
 
@@ -68,7 +68,7 @@ def to_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = BLOC
 
 def bucket_bits(blocks: DataFrame) -> int:
     """How many first bits of a hash name its bucket, so that a bucket's share doesn't grow with the input."""
-    return max(4, math.ceil(math.log2(max(1, blocks.count()) / 8 + 1)))
+    return max(4, math.ceil(math.log2(max(1, blocks.count()) / 16 + 1)))
 
 
 def with_counts(blocks: DataFrame, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:

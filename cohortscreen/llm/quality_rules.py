@@ -85,7 +85,7 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float) -> DataFrame:
         (F.sum(failures * failures / n) / F.sum(n)).alias("square"),
     ).first()
     mean = totals["mean"] or 0.0
-    chance = mean * (1 - mean) * totals["hosts"] / max(1, totals["n"])
+    chance = mean * (1 - mean) * totals["hosts"] / max(1, totals["n"] or 0)
     between = max((totals["square"] or 0.0) - mean * mean - chance, 1e-9)
     strength = max(mean * (1 - mean) / between - 1, 0.0)
     rate = (failures + F.lit(mean * strength)) / (n + F.lit(strength))
