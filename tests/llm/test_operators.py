@@ -50,7 +50,7 @@ def test_mix_meets_targets(documents):
     assert sum({r.source_size: r.target for r in rows}.values()) == pytest.approx(sum(r.size for r in rows))
     for source in {(r.source_size, r.target) for r in rows}:
         taken = sum(r.taken for r in rows if (r.source_size, r.target) == source)
-        assert taken == pytest.approx(source[1], rel=0.02)
+        assert taken == pytest.approx(source[1], abs=45)  # half a document
 
 
 def test_shards_are_gapless_and_even(documents):
