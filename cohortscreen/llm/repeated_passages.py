@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, bucket_bits, read_counts, to_blocks, with_counts
+from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, bucket_bits, mixed, read_counts, to_blocks, with_counts
 
 RUN = ["shared", "lengths", "rests", "left_lengths", "lefts", "places"]  # the columns of a sorted run
 GRAM = 40  # bytes of an anchor; a window has ``length - GRAM + 1`` of them
@@ -32,7 +32,7 @@ class Stretches(NamedTuple):
     anchor: np.ndarray
     first: np.ndarray
     last: np.ndarray
-    gram: np.ndarray  # the anchor's hash
+    gram: np.ndarray  # the anchor's hash, mixed anew: anchors are least hashes, so their own first bits are nearly all 0
     repeated: np.ndarray  # whether an earlier stretch of the block has the same bytes
 
 
@@ -65,7 +65,7 @@ def stretches(block: Block, length: int) -> Stretches:
     whole = rolling.of(first, last + length)
     repeated = np.ones(len(first), bool)
     repeated[np.unique(whole, return_index=True)[1]] = False
-    return Stretches(anchor, first, last, grams[anchor], repeated)
+    return Stretches(anchor, first, last, mixed(grams[anchor]), repeated)
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
