@@ -31,9 +31,14 @@ def patient_flags(records: DataFrame, attributes: tuple[str, ...] = ("region", "
         flags["high_cholesterol"].alias("high_cholesterol"),
         flags["healthy"].alias("healthy"),
     )
-    per_patient = df.groupBy("patientId").agg(
-        F.max_by(latest, F.struct("timestamp", "id")).alias("latest"),
-        F.count_if(flags["diabetes_positive"]).alias("positives"),
+    tested = df.select(
+        "patientId",
+        F.struct("timestamp", "id").alias("_order"),
+        latest.alias("_latest"),
+        flags["diabetes_positive"].alias("_positive"),
+    )
+    per_patient = tested.groupBy("patientId").agg(
+        F.max_by("_latest", "_order").alias("latest"), F.count_if("_positive").alias("positives")
     )
     return per_patient.select(
         "patientId", "latest.*", "positives", (F.col("positives") >= 2).alias("confirmed_diabetes")

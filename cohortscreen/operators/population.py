@@ -51,18 +51,23 @@ def confirmed_diabetes(results: DataFrame) -> DataFrame:
     )
 
 
+def _tested(results: DataFrame) -> DataFrame:
+    """Each result as its keys and outcomes, so that no later shuffle or sort carries finding lists."""
+    return results.select(
+        "patientId",
+        F.struct("timestamp", "recordId").alias("_order"),
+        F.struct(*[meets(_list(), p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]).alias("_outcomes"),
+        meets(_list(), rules.DIABETES_POSITIVE).alias("_positive"),
+    )
+
+
 def patient_outcomes(results: DataFrame) -> DataFrame:
     """One row per patient: the screening outcomes of the newest result and the positives.
 
-    One aggregation with map-side partial aggregation: ``max_by`` keeps the outcomes of
-    the row with the greatest ``(timestamp, recordId)``.
+    ``max_by`` keeps the outcomes of the row with the greatest ``(timestamp, recordId)``.
     """
-    flags = F.struct(
-        *[meets(_list(), p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]
-    )
-    return results.groupBy("patientId").agg(
-        F.max_by(flags, F.struct("timestamp", "recordId")).alias("latest"),
-        F.count_if(meets(_list(), rules.DIABETES_POSITIVE)).alias("positives"),
+    return _tested(results).groupBy("patientId").agg(
+        F.max_by("_outcomes", "_order").alias("latest"), F.count_if("_positive").alias("positives")
     )
 
 
@@ -87,12 +92,7 @@ def diabetes_ratio(results: DataFrame) -> DataFrame:
 
 def latest_ratio(results: DataFrame) -> DataFrame:
     """Three rows, one per screening predicate, tested on each patient's newest result."""
-    per_patient = results.groupBy("patientId").agg(
-        F.max_by(
-            F.struct(*[meets(_list(), p).alias(name) for name, p in rules.SCREENING_PREDICATES.items()]),
-            F.struct("timestamp", "recordId"),
-        ).alias("latest")
-    )
+    per_patient = _tested(results).groupBy("patientId").agg(F.max_by("_outcomes", "_order").alias("latest"))
     counts = per_patient.agg(
         F.count(F.lit(1)).alias("patients"),
         *[F.count_if(F.col("latest")[name]).alias(name) for name in rules.SCREENING_PREDICATES],
@@ -115,15 +115,14 @@ def latest_ratio_of(results: DataFrame, predicate) -> DataFrame:
     Column over ``healthResults``. One row: ``matching``, ``patients`` and the float ratio.
     """
     test = predicate if isinstance(predicate, Column) else meets(_list(), predicate)
-    per_patient = results.groupBy("patientId").agg(
-        F.max_by(test, F.struct("timestamp", "recordId")).alias("_meets")
-    )
+    tested = results.select("patientId", F.struct("timestamp", "recordId").alias("_order"), test.alias("_test"))
+    per_patient = tested.groupBy("patientId").agg(F.max_by("_test", "_order").alias("_meets"))
     counts = per_patient.agg(F.count_if("_meets").alias("matching"), F.count(F.lit(1)).alias("patients"))
     return counts.select("matching", "patients", float_ratio(F.col("matching"), F.col("patients")).alias("ratio"))
 
 
 def _one_ratio(results: DataFrame, name: str) -> DataFrame:
-    return latest_ratio(results).where(F.col("predicate") == name).select("ratio")
+    return latest_ratio_of(results, rules.SCREENING_PREDICATES[name]).select("ratio")
 
 
 def high_blood_pressure_ratio(results: DataFrame) -> DataFrame:

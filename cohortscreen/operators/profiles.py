@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.functions.screening import is_high_pressure
-from cohortscreen.operators.grading import all_findings
+from cohortscreen.functions.grades import findings_literal
+from cohortscreen.functions.screening import BAND_FINDINGS, band_indexes, is_high_pressure
 from cohortscreen.operators.validation import checked
+from cohortscreen.rules import FINDING_ORDER
 
 
 def utc_date_of_seconds(seconds):
@@ -16,8 +17,15 @@ def utc_date_of_seconds(seconds):
 
 
 def finding_status_counts(records: DataFrame) -> DataFrame:
-    """Number of records with each (name, status); partial counts combine before the shuffle."""
-    return all_findings(records).groupBy("name", "status").agg(F.count(F.lit(1)).alias("records"))
+    """Number of records with each (name, status).
+
+    Records are counted by the bands of their six measurements; only these few groups are named.
+    """
+    df = checked(records)
+    bands = band_indexes(F.col("systolic"), F.col("diastolic"), F.col("cholesterol"), F.col("glucoseLvl"))
+    counted = df.groupBy(*[bands[n].alias(n) for n in FINDING_ORDER]).agg(F.count(F.lit(1)).alias("_n"))
+    found = [F.element_at(findings_literal(BAND_FINDINGS[n]), F.col(n) + F.lit(1)) for n in FINDING_ORDER]
+    return counted.select("_n", F.inline(F.array(*found))).groupBy("name", "status").agg(F.sum("_n").alias("records"))
 
 
 def monthly_high_pressure_share(records: DataFrame) -> DataFrame:
@@ -53,10 +61,11 @@ def approx_patient_count(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     return records.agg(F.approx_count_distinct("patientId", rsd).cast("long").alias("patients"))
 
 
-def approx_patients_by_region(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_patients_by_region(records: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated patients per region; the sketch counts small regions all but exactly."""
     return records.groupBy("region").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("patientId", rsd).cast("long").alias("patients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patientId", log2_buckets)).alias("patients"),
     )
 
 

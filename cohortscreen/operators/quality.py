@@ -47,8 +47,8 @@ def saved_result_problems(findings_col) -> F.Column:
     """Sorted list of the problems of one list of findings; empty when there are none.
 
     ``empty``: no elements. ``unknown_finding``: an element that is not one of the 24
-    findings the graders produce. ``missing_name`` / ``repeated_name``: one of the six
-    names absent / present more than once. ``out_of_order``: the elements with the six
+    findings the graders produce. ``missing_name``: one of the six names is absent.
+    ``repeated_name``: any name occurs more than once. ``out_of_order``: the elements with the six
     names are not in result order (equal names may stand together).
     """
     known = findings_literal(rules.KNOWN_FINDINGS)
@@ -63,7 +63,8 @@ def saved_result_problems(findings_col) -> F.Column:
     unknown = F.array_contains(codes, F.lit(0))
     distinct_ranks = F.size(F.array_distinct(ranks))
     missing = distinct_ranks < len(rules.FINDING_ORDER)
-    repeated = F.size(ranks) > distinct_ranks
+    listed_names = F.filter(F.transform(hr, lambda x: x["name"]), lambda n: n.isNotNull())
+    repeated = F.size(listed_names) > F.size(F.array_distinct(listed_names))
     out_of_order = ranks != F.array_sort(ranks)
     listed = F.filter(
         F.array(

@@ -16,7 +16,10 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals.current_arrivals(_arrivals(spark, folder))
+    """The current version of each record; invalid messages are written to a quarantine table with their reason."""
+    feed = _arrivals(spark, folder)
+    arrivals.arrival_quarantine(feed).write.parquet(new_work_path(spark, "arrival-quarantine"))
+    return arrivals.current_arrivals(feed)
 
 
 def arrival_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +34,7 @@ def merge_arrivals_into_results(spark: SparkSession, folder: str) -> DataFrame:
     same arrivals into that version again gives the same table.
     """
     stored = new_work_path(spark, "results-table")
-    records = tables.spread(tables.health_records(spark, folder), "id")
+    records = tables.health_records(spark, folder)
     grading.patient_results(records).write.parquet(stored)
     merged = new_work_path(spark, "results-table")
     current = arrivals.current_arrivals(_arrivals(spark, folder))

@@ -19,11 +19,6 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return tables.health_records(spark, folder)
 
 
-def _records_spread(spark: SparkSession, folder: str) -> DataFrame:
-    """Records for jobs whose per-row work (six findings, JSON output) dominates."""
-    return tables.spread(tables.health_records(spark, folder), "id")
-
-
 def validate_blood_pressure(spark: SparkSession, folder: str) -> DataFrame:
     """Systolic and diastolic integers of every record; one bad pressure text fails the job."""
     return validation.validate_blood_pressure(_records(spark, folder))
@@ -60,7 +55,7 @@ def grade_triglycerides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grade_lipid_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return grading.grade_lipid_panel(_records_spread(spark, folder))
+    return grading.grade_lipid_panel(_records(spark, folder))
 
 
 def grade_glucose(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,23 +64,23 @@ def grade_glucose(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Six findings per record, repeats kept."""
-    return grading.all_findings(_records_spread(spark, folder))
+    return grading.all_findings(_records(spark, folder))
 
 
 def findings_by_record(spark: SparkSession, folder: str) -> DataFrame:
     """All findings of each record id in one list, in result order."""
-    return histories.findings_by_record_of_records(_records_spread(spark, folder))
+    return histories.findings_by_record_of_records(_records(spark, folder))
 
 
 def attach_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Gathered findings joined back to patient and timestamp; merges findings of a reused id."""
-    grouped = histories.findings_by_record_of_records(_records_spread(spark, folder))
+    grouped = histories.findings_by_record_of_records(_records(spark, folder))
     return histories.attach_patient(grouped, _records(spark, folder))
 
 
 def patient_results(spark: SparkSession, folder: str) -> DataFrame:
     """One result per record with its own six findings."""
-    return grading.patient_results(_records_spread(spark, folder))
+    return grading.patient_results(_records(spark, folder))
 
 
 def latest_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +128,7 @@ def rescreening_due(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finding_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.finding_status_counts(_records_spread(spark, folder))
+    return profiles.finding_status_counts(_records(spark, folder))
 
 
 def monthly_high_pressure_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +200,7 @@ def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
 def write_results(spark: SparkSession, folder: str) -> DataFrame:
     """Save one JSON result per record in a new folder and read the folder back."""
     out = new_work_path(spark, "results")
-    records = _records_spread(spark, folder)
+    records = _records(spark, folder)
     results_io.write_results(grading.patient_results(records), out, inputs=[folder])
     return results_io.read_results(spark, out)
 
@@ -213,12 +208,12 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
 def export_records_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Write records split into one subfolder per region and read the export back."""
     out = new_work_path(spark, "records-by-region")
-    results_io.export_records_by_region(_records_spread(spark, folder), out, inputs=[folder])
+    results_io.export_records_by_region(_records(spark, folder), out, inputs=[folder])
     return results_io.read_exported_records(spark, out)
 
 
 def screen_population(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: check, grade, save results, and summarize the saved results."""
     out = new_work_path(spark, "screening")
-    records = tables.spread(screening.read_records(spark, tables.table_path(folder, "health_records")), "id")
+    records = screening.read_records(spark, tables.table_path(folder, "health_records"))
     return screening.screen_records(records, out, inputs=[folder])

@@ -1,6 +1,6 @@
 WITH l AS (
   SELECT source_file, line_no, line,
-         regexp_replace(line, '([{,]\s*"\w+")\s*(-?\d)', '\1:\2', 'g') AS j
+         CASE WHEN json_valid(line) THEN line ELSE regexp_replace(line, '([{,]\s*"[^"]*")\s*(-?\d)', '\1:\2', 'g') END AS j
   FROM record_lines
   WHERE NOT regexp_full_match(line, '\s*')
 ), v AS (

@@ -34,7 +34,7 @@ WITH known(name, status, interpretation) AS (VALUES
   SELECT row_key,
          bool_or(NOT EXISTS (SELECT 1 FROM known k WHERE k.name = x.name AND k.status = x.status AND k.interpretation = x.interpretation)) AS unknown,
          count(DISTINCT rank) FILTER (WHERE rank IS NOT NULL) < 6 AS missing,
-         count(rank) > count(DISTINCT rank) AS repeated
+         count(x.name) > count(DISTINCT x.name) AS repeated
   FROM elems GROUP BY row_key
 ), order_check AS (
   SELECT row_key, bool_or(rank < prev_rank) AS out_of_order

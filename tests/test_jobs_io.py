@@ -108,7 +108,7 @@ def test_screen_intake_lines_repairs_and_summarizes(spark, scratch):
 
 def test_export_by_region_keeps_region_text(spark, scratch):
     # Region texts with case, spaces, punctuation and non-ASCII, as intake delivers them.
-    regions = ["North", "north", " North", "North ", "North ", "Nordé", "North district (unit; van, schools)", ""]
+    regions = ["North", "north", " North", "North ", "North ", "Nordé", "North district (unit; van, schools)", "long text " * 30, ""]
     rows = [record(i, i, i, region=reg) for i, reg in enumerate(regions)]
     out = f"{scratch}/export"
     df = records_df(spark, rows)

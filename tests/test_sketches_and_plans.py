@@ -75,7 +75,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["all_findings", "findings_by_record", "finding_status_counts", "patient_results"])
-def test_spread_scans_stay_pruned(spark, data_dir, name):
+def test_scans_stay_pruned(spark, data_dir, name):
     plan = _plan(getattr(record_jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     read = plan.split("ReadSchema: ")[1].split(" ")[0]
     assert "region" not in read and "gender" not in read and "heartRate" not in read
