@@ -41,28 +41,24 @@ class _Words(dict):
     behind them, so each form is tokenized once.
     """
 
-    def __init__(self, path: str, limit: int = 1_400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
-        self.encode, self.limit, self.stems = _tokenizer(path).encode, limit, {}
+        self.encode, self.limit = _tokenizer(path).encode, limit
 
     def ids(self, text: str) -> bytes:
         return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def part(self, text: str) -> bytes:
-        text = text.lower() if text.isascii() else text
-        found = self.stems.get(text)
-        if found is None:
-            found = self.ids(text)
-            if len(self) + len(self.stems) < self.limit:
-                self.stems[text] = found
-        return found
-
     def __missing__(self, word: str) -> bytes:
         if len(word) > 100 or "<|" in word:
             return self.ids(word)
         ending = ENDING.fullmatch(word)
-        found = self.part(ending[1]) + self.part(ending[2]) if ending else self.part(word)
-        if len(self) + len(self.stems) < self.limit:  # frequent words come early
+        if ending:
+            found = self[ending[1].lower() if ending[1].isascii() else ending[1]] + self[ending[2]]
+        elif word.isascii() and word != word.lower():
+            found = self[word.lower()]
+        else:
+            found = self.ids(word)
+        if len(self) < self.limit:  # frequent words come early
             self[word] = found
         return found
 
