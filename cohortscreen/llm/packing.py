@@ -17,12 +17,13 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscreen.llm.staging import running_total, source_key, staged
 
+BATCH_ROWS = 256  # documents that a task holds as Python objects at a time
 ENDING = re.compile(r"(.*[^\W\d_])([!#$%&()*+,\-./:;<=>?@\[\\\]^{|}~]+)", re.DOTALL)
 
 
@@ -41,7 +42,7 @@ class _Words(dict):
     behind them, so each form is tokenized once.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 500_000):
         super().__init__()
         self.encode, self.limit = _tokenizer(path).encode, limit
 
@@ -63,6 +64,12 @@ class _Words(dict):
         return found
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 @lru_cache(maxsize=1)
 def _words(path: str) -> _Words:
     return _Words(path)
@@ -100,24 +107,26 @@ def pack(
     """
     kind = documents.schema[key].dataType.simpleString()
 
-    def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_parts(batches):
             ids, counts = [], []
             for t in batch["_text"]:
-                own = np.frombuffer(encode(t or ""), "<u4")
+                own = np.frombuffer(encode(t.as_py() or ""), "<u4")
                 counts.append(len(own))
                 ids.append(own.astype("<u2" if own.max(initial=0) < 1 << 16 else "<u4").tobytes())
-            yield pd.DataFrame({key: batch[key], "_source": batch["_source"], "_ids": ids, "doc_tokens": counts})
+            columns = {key: batch[key], "_source": batch["_source"]}
+            columns |= {"_ids": pa.array(ids, pa.binary()), "doc_tokens": pa.array(counts, pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select(key, F.col(text).alias("_text"), source_key(source).alias("_source"))
-    rows = rows.mapInPandas(tokenized, f"`{key}` {kind}, _source string, _ids binary, doc_tokens bigint")
+    rows = rows.mapInArrow(tokenized, f"`{key}` {kind}, _source string, _ids binary, doc_tokens bigint")
     rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "packing-tokens")
 
     lengths = rows.select("_row", "_source", "doc_tokens")
     shares = lengths.groupBy("_source").agg(F.sum("doc_tokens").alias("_all"))
     total = shares.agg(F.sum("_all")).first()[0] or 1
     queued = running_total(lengths, ["_source"], "_row", F.col("doc_tokens"), "_before")
-    earned = (F.col("_before") + F.col("doc_tokens")) / F.col("_all") * F.lit(total / length)
+    earned = (F.col("_before") + F.col("doc_tokens")) / F.greatest("_all", F.lit(1)) * F.lit(total / length)
     due = queued.join(staged(shares, "packing-shares"), "_source").withColumn("_round", F.ceil(earned).cast("bigint"))
     segment = F.floor(F.col("_round") / F.lit(max(1, segment_tokens // length))).cast("bigint")
     order = Window.partitionBy("_segment").orderBy("_round", "_source", "_before", "_row")
@@ -125,20 +134,28 @@ def pack(
         "_at", F.sum("doc_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
     )
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pieces = []
-            for doc, ids, n, seg, at in zip(batch[key], batch["_ids"], batch["doc_tokens"], batch["_segment"], batch["_at"]):
+    pieces = pa.schema([
+        (name, pa.binary() if name == "ids" else pa.int64())
+        for name in ("row", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+    ])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_parts(batches):
+            found = []
+            places = zip(*(batch[c].to_pylist() for c in ("_ids", "doc_tokens", "_segment", "_at")))
+            for row, (ids, n, seg, at) in enumerate(places):
                 start, ids = 0, np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4").astype("<u4").tobytes()
                 while start < n:
                     sequence, offset = divmod(at + start, length)
                     size = min(length - offset, n - start)
-                    pieces.append((doc, start, size, ids[4 * start : 4 * (start + size)], n, (seg << 32) + sequence, offset))
+                    found.append((row, start, size, ids[4 * start : 4 * (start + size)], n, (seg << 32) + sequence, offset))
                     start += size
-            yield pd.DataFrame(pieces, columns=[key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            if found:
+                row, *rest = (pa.array(c, f.type) for c, f in zip(zip(*found), pieces))
+                yield pa.RecordBatch.from_arrays([batch[key].take(row), *rest], [key, *pieces.names[1:]])
 
     placed = placed.select("_row", "_segment", "_at")
-    return rows.join(placed, "_row").select(key, "_ids", "doc_tokens", "_segment", "_at").mapInPandas(
+    return rows.join(placed, "_row").select(key, "_ids", "doc_tokens", "_segment", "_at").mapInArrow(
         cut,
         f"`{key}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
     )

@@ -151,3 +151,8 @@ def test_empty_tables(documents):
     for operator in (quality_rules.judge, mixing.mix, repeated_passages.remove_repeats, near_duplicates.near_duplicate_groups):
         assert operator(none).count() == 0
     assert sharding.shard_documents(none, 3).count() == 0
+    assert packing.pack(none, str.encode).count() == 0
+
+
+def test_packing_skips_documents_without_tokens(documents):
+    assert packing.pack(documents.filter("text is null or text = ''"), str.encode).count() == 0
