@@ -123,21 +123,13 @@ def patient_history(records: DataFrame) -> DataFrame:
     return records.orderBy("patientId", "timestamp", "id")
 
 
-def records_by_region(records: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
-    """Records gathered per exact region text, in groups of at most about ``max_group_rows``.
+def records_by_region(records: DataFrame) -> DataFrame:
+    """All records ordered by exact region text, then id.
 
-    A region with more rows is split into ``ceil(rows / max_group_rows)`` groups by a hash
-    of the record, so no single row or task has to hold a whole large region.
+    As with :func:`patient_history`, a sorted table keeps each region together without one list
+    that would have to hold a whole large region.
     """
-    sizes = records.groupBy("region").agg(F.count(F.lit(1)).alias("_rows"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_group_rows))).cast("long")
-    split = records.join(sizes, "region").withColumn(
-        "part", F.pmod(F.xxhash64(*RECORD_COLUMNS), parts)
-    )
-    return split.groupBy("region", "part").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sort_array(F.collect_list(F.struct(*RECORD_COLUMNS))).alias("records"),
-    )
+    return records.select(*RECORD_COLUMNS).orderBy("region", "id")
 
 
 def findings_by_record_of_records(records: DataFrame) -> DataFrame:

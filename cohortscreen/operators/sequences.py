@@ -1,12 +1,9 @@
 """The previous row of each row in a per-key order, without sorting a hot key in one task.
 
-A plain ``lag`` window puts every row of a key into one task. Keys with very many rows
-are split here into consecutive ranges of their first order column: the window runs per
-``(key, range)``, and the first row of each range takes the last value of the nearest
-earlier non-empty range. Only the heaviest keys are split. The table of such keys is
-limited to ``max_hot_keys`` rows, so it is collected once (one small job) and broadcast;
-every key left out of it has no more rows than the smallest key in it, and when no key
-is large the plan is a single window.
+A plain ``lag`` window puts every row of a key into one task. Here the rows are dealt into ranges
+of about equal row counts by key and order, so a key with very many rows spans several ranges,
+however its rows bunch together. The window runs per key and range, and the first row of each
+range takes the last value of the same key's range before it.
 """
 
 from __future__ import annotations
@@ -14,79 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscreen.session import new_work_path
 
-def with_previous(
-    df: DataFrame,
-    key: str,
-    order_cols: list[str],
-    value_col: str,
-    out_col: str,
-    max_group_rows: int = 100_000,
-    max_hot_keys: int = 10_000,
-) -> DataFrame:
+
+def with_previous(df: DataFrame, key: str, order_cols: list[str], value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the previous row of the same key in ``order_cols`` order.
 
-    Rows that tie on all of ``order_cols`` keep an arbitrary order among themselves. A key
-    whose rows all share one value of the first order column is split on the second.
+    Rows that tie on all of ``order_cols`` keep an arbitrary order among themselves. The ranges come
+    from a sample, so the rows are written once with their range, and every later pass sees the same.
     """
-    first = order_cols[0]
-    second = order_cols[1] if len(order_cols) > 1 else first
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(first).alias("_lo"),
-        F.max(first).alias("_hi"),
-        F.min(second).alias("_lo2"),
-        F.max(second).alias("_hi2"),
-    )
-    hot_rows = (
-        stats.where(F.col("_rows") > F.lit(max_group_rows))
-        .orderBy(F.col("_rows").desc(), F.col(key).asc())
-        .limit(max_hot_keys)
-        .select(key, F.ceil(F.col("_rows") / F.lit(max_group_rows)).alias("_parts"), "_lo", "_hi", "_lo2", "_hi2")
-        .collect()
-    )
-    if not hot_rows:
-        # No key is large: one window per key.
-        w = Window.partitionBy(key).orderBy(*order_cols)
-        return df.withColumn(out_col, F.lag(value_col).over(w))
-
     spark = df.sparkSession
-    key_type = df.schema[key].dataType.simpleString()
-    first_type = df.schema[first].dataType.simpleString()
-    second_type = df.schema[second].dataType.simpleString()
-    hot = spark.createDataFrame(
-        [tuple(r) for r in hot_rows],
-        f"{key} {key_type}, _parts long, _lo {first_type}, _hi {first_type}, _lo2 {second_type}, _hi2 {second_type}",
-    )
+    ranged = df.repartitionByRange(key, *order_cols).withColumn("_range", F.spark_partition_id())
+    path = new_work_path(spark, "ordered-ranges")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
 
-    def ranges(col: str, lo: str, hi: str):
-        span = (F.col(hi) - F.col(lo) + F.lit(1)).cast("double")
-        return F.floor((F.col(col) - F.col(lo)).cast("double") / span * F.col("_parts"))
+    within = Window.partitionBy(key, "_range").orderBy(*order_cols)
+    ordered = ranged.withColumn(out_col, F.lag(value_col).over(within)).withColumn("_row", F.row_number().over(within))
 
-    # A key whose rows all share one value of the first order column is split on the second.
-    bucket = (
-        F.when(F.col("_parts").isNull(), F.lit(0))
-        .when(F.col("_lo") == F.col("_hi"), ranges(second, "_lo2", "_hi2"))
-        .otherwise(ranges(first, "_lo", "_hi"))
-        .cast("long")
+    # At most one row for each range: only the first key of a range can have begun in an earlier one.
+    ends = ranged.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_at")).agg(
+        F.max_by(value_col, F.struct(*order_cols)).alias("_last")
     )
-    tagged = df.join(F.broadcast(hot), key, "left").withColumn("_bucket", bucket)
+    before = F.lag("_last").over(Window.partitionBy("_key").orderBy("_at"))
+    carried = ends.withColumn("_carried", before).where(F.col("_carried").isNotNull()).drop("_last")
 
-    w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    ordered = tagged.withColumn(out_col, F.lag(value_col).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
-    )
-
-    # Last value of every range of a split key, carried to the first row of the next range.
-    last = (
-        df.join(F.broadcast(hot), key, "inner")
-        .withColumn("_bucket", bucket)
-        .groupBy(key, "_bucket")
-        .agg(F.max_by(value_col, F.struct(*order_cols)).alias("_last"))
-    )
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))).select(
-        key, "_bucket", "_carry"
-    )
-    joined = ordered.join(carry, [key, "_bucket"], "left")
-    filled = joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out_col)))
-    return filled.drop("_parts", "_lo", "_hi", "_lo2", "_hi2", "_bucket", "_first", "_carry")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")) & (F.col("_row") == 1)
+    joined = ordered.join(carried, same, "left")
+    return joined.withColumn(out_col, F.coalesce(out_col, "_carried")).select(*df.columns, out_col)

@@ -58,15 +58,12 @@ def pressure_grades(records: DataFrame) -> DataFrame:
     return df.select("id", "patientId", "timestamp", pressure_status(F.col("systolic"), F.col("diastolic")).alias("status"))
 
 
-def pressure_grade_changes(records: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
+def pressure_grade_changes(records: DataFrame) -> DataFrame:
     """Each record with the pressure grade of the patient's previous record.
 
-    Patients with more than ``max_group_rows`` records are split into time ranges, so no
-    task sorts a whole large history (see :func:`cohortscreen.operators.sequences.with_previous`).
+    No task sorts a whole large history (see :func:`cohortscreen.operators.sequences.with_previous`).
     """
-    graded = with_previous(
-        pressure_grades(records), "patientId", ["timestamp", "id"], "status", "previous_status", max_group_rows
-    )
+    graded = with_previous(pressure_grades(records), "patientId", ["timestamp", "id"], "status", "previous_status")
     return graded.where(F.col("previous_status").isNotNull()).select(
         "id", "patientId", "timestamp", "previous_status", "status"
     )
@@ -91,10 +88,10 @@ def worsening_patients(records: DataFrame) -> DataFrame:
     )
 
 
-def pressure_grade_transitions(records: DataFrame, max_group_rows: int = 100_000) -> DataFrame:
+def pressure_grade_transitions(records: DataFrame) -> DataFrame:
     """How often patients move from one pressure grade to another between consecutive visits."""
     return (
-        pressure_grade_changes(records, max_group_rows)
+        pressure_grade_changes(records)
         .groupBy("previous_status", "status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )

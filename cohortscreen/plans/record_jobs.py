@@ -93,7 +93,7 @@ def patient_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Records gathered per region, in bounded groups."""
+    """Records ordered by region text and id."""
     return histories.records_by_region(_records(spark, folder))
 
 

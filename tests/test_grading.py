@@ -193,15 +193,11 @@ def test_findings_by_record_from_records_equals_the_generic_path(spark, data_dir
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_records_by_region_splits_large_regions_without_losing_rows(spark):
+def test_records_by_region_keeps_regions_together_without_losing_rows(spark):
     rows = [record(i, i % 5, i, region="North" if i < 20 else "South") for i in range(26)]
     df = records_df(spark, rows)
-    groups = histories.records_by_region(df, max_group_rows=4).collect()
-    assert max(g.rows for g in groups) <= 10
-    north = sorted(r.id for g in groups if g.region == "North" for r in g.records)
-    assert north == list(range(20))
-    assert sum(g.rows for g in groups) == 26
-    assert len([g for g in groups if g.region == "South"]) == 2
+    got = [(r.region, r.id) for r in histories.records_by_region(df.repartition(4)).collect()]
+    assert got == [("North", i) for i in range(20)] + [("South", i) for i in range(20, 26)]
 
 
 def test_patient_history_is_ordered(spark):

@@ -108,7 +108,8 @@ def test_no_python_udf_in_plans(spark, data_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_previous_row_with_split_hot_keys_matches_a_plain_window(spark):
+@pytest.mark.parametrize("coalesced", ["true", "false"])  # one range, or as many as there are shuffle partitions
+def test_previous_row_over_ranges_matches_a_plain_window(spark, coalesced):
     import random
 
     from pyspark.sql import Window
@@ -120,10 +121,17 @@ def test_previous_row_with_split_hot_keys_matches_a_plain_window(spark):
     rows = [(0, rnd.randint(0, 500), i, f"s{rnd.randint(0, 4)}") for i in range(3000)]
     # Patient 99 has all of its rows at one timestamp.
     rows += [(99, 7, 50_000 + i, f"s{rnd.randint(0, 4)}") for i in range(400)]
+    # Patient 98 has most of its rows at two timestamps.
+    rows += [(98, 3 + i % 2 if i % 10 else i, 60_000 + i, f"s{rnd.randint(0, 4)}") for i in range(2000)]
     rows += [(p, rnd.randint(0, 500), 10_000 + 10 * p + j, f"s{j}") for p in range(1, 40) for j in range(rnd.randint(1, 6))]
     df = spark.createDataFrame(rows, "patientId long, timestamp long, id long, status string")
     w = Window.partitionBy("patientId").orderBy("timestamp", "id")
     expected = df.withColumn("previous_status", F.lag("status").over(w))
-    got = with_previous(df, "patientId", ["timestamp", "id"], "status", "previous_status", max_group_rows=50, max_hot_keys=3)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, coalesced)
+    try:
+        got = with_previous(df, "patientId", ["timestamp", "id"], "status", "previous_status")
+    finally:
+        spark.conf.unset(setting)
     key = ["patientId", "timestamp", "id", "status", "previous_status"]
     assert sorted(got.select(*key).collect()) == sorted(expected.select(*key).collect())
