@@ -11,13 +11,16 @@ from cohortscreen.llm import (
     mixing,
     near_duplicates,
     packing,
+    phrases,
     quality_ranking,
     quality_rules,
     repeated_passages,
     sharding,
     url_filter,
     vector_search,
+    warc,
 )
+from cohortscreen.session import new_work_path
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -92,3 +95,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that stand earlier too."""
     cut = repeated_passages.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a new web archive, and what its records say of each page when read back."""
+    path = new_work_path(spark, "web-archive")
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    page = lambda c: F.regexp_extract(c, r"urn:page:(-?\d+)", 1).try_cast("bigint")
+    records = warc.read_archives(spark, path, with_payload=False)
+    damaged = F.raise_error(F.concat_ws(" ", F.lit("damaged archive:"), "file", "offset", "problem"))
+    return records.filter(F.when(F.col("problem").isNull(), True).otherwise(damaged)).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
