@@ -12,7 +12,7 @@ share a slot only keep a window longer than needed, so the counts of frequent ph
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +26,8 @@ from cohortscreen.llm.blocks import mixed
 from cohortscreen.llm.staging import staged
 
 CHUNK_BYTES = 8 << 20  # text that a task holds as separate words at a time
-SLOT_BITS = 25
+MOST_WORDS = 500_000  # distinct words that a task numbers before it sends its counts
+SLOT_BITS = 27
 SLICE = 1 << 16  # slots in a row of the pair table
 LONGEST = 5
 
@@ -35,59 +36,91 @@ _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(_CAPITALS + _PIECE_ENDS + b"\t", _CAPITALS.lower() + b"." * len(_PIECE_ENDS) + b" ")
 
 
-class _Numbers(dict):
-    """A number for each word, given when it is first seen; 0 is the end of a piece."""
+class _Counts(dict):
+    """A task's counts of phrases of one language, whose words are numbered as they appear; 0 ends a piece."""
+
+    def __init__(self, lang: str, width: int):
+        super().__init__({b".": 0})
+        self.lang, self.hashes = lang, [0]
+        self.phrases, self.n = [np.zeros(0, np.int64)] * width, np.zeros(0, np.int64)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
+        self.hashes.append(crc32(word, crc32(self.lang.encode())))
         return number
 
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
-    """For chunks of texts of one language: its name, the distinct words, the text as word numbers, and pair slots.
-
-    ``slots[i]`` belongs to the words ``i`` and ``i + 1``, and is -1 where a piece ends between them.
-    """
-
-    def chunk(lang: str, texts: list[bytes]):
-        numbers = _Numbers({b".": 0})
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as word numbers, and the slot of each word and the next, -1 where a piece ends between them."""
         words = b".".join([*texts, b""]).translate(_FOLD).replace(b".", b" . ").split()
-        ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        hashes = np.array([crc32(w, crc32(lang.encode())) for w in numbers], np.uint64)[ids]
+        ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        hashes = np.array(self.hashes, np.uint64)[ids]
         slots = mixed((hashes[:-1] << np.uint64(32)) | hashes[1:]) >> np.uint64(64 - SLOT_BITS)
-        inside = (ids[:-1] > 0) & (ids[1:] > 0)
-        return lang, pa.array(list(numbers), pa.binary()).cast(pa.string()), ids, np.where(inside, slots.astype(np.int64), -1)
+        return ids, np.where((ids[:-1] > 0) & (ids[1:] > 0), slots.astype(np.int64), -1)
+
+    def add(self, phrases: list[np.ndarray]) -> None:
+        """Count phrases given as one array for each place in them."""
+        columns = [np.concatenate(c) for c in zip(self.phrases, phrases)]
+        n = np.concatenate([self.n, np.ones(len(phrases[0]), np.int64)])
+        code = columns[0]
+        for column in columns[1:]:
+            code = np.unique(code * len(self) + column, return_inverse=True)[1]
+        _, first, place = np.unique(code, return_index=True, return_inverse=True)
+        self.phrases, self.n = [c[first] for c in columns], np.bincount(place, n, len(first)).astype(np.int64)
+
+    def batches(self) -> Iterator[list[pa.Array]]:
+        """The language, the words and the count of all phrases, some at a time."""
+        words = pa.array(list(self), pa.binary()).cast(pa.string())
+        for at in range(0, len(self.n), 100_000):
+            part = [c[at : at + 100_000] for c in self.phrases]
+            texts = [words.take(pa.array(c, mask=c == 0)) for c in part]
+            yield [pa.array([self.lang] * len(part[0]), pa.string()), *texts, pa.array(self.n[at : at + 100_000])]
+
+
+def _counted(batches: Iterator[pa.RecordBatch], width: int, phrases_of: Callable) -> Iterator[list[pa.Array]]:
+    """Count what ``phrases_of(ids, slots)`` finds in chunks of texts, once for each distinct phrase of a task."""
+    counts, waiting, size = {}, defaultdict(list), 0
+
+    def count_waiting() -> Iterator[list[pa.Array]]:
+        for lang, texts in waiting.items():
+            own = counts.setdefault(lang, _Counts(lang, width))
+            own.add(phrases_of(*own.read(texts)))
+            if len(own) > MOST_WORDS:
+                yield from counts.pop(lang).batches()
 
-    waiting, size = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             waiting[lang.as_py()].append(text.as_py())
             size += len(text.as_py())
             if size >= CHUNK_BYTES:
-                yield from (chunk(*item) for item in waiting.items())
+                yield from count_waiting()
                 waiting, size = defaultdict(list), 0
-    yield from (chunk(*item) for item in waiting.items())
+    yield from count_waiting()
+    for own in counts.values():
+        yield from own.batches()
 
 
 def _count_words_and_pairs(texts: DataFrame, enough: int) -> DataFrame:
     """Rows of ``lang, phrase, n`` for words, and of ``slice, pairs`` for a task's slots of word pairs."""
     top = min(enough, 255)
+    names = ["lang", "phrase", "n", "slice", "pairs"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(1 << SLOT_BITS, np.uint8)
-        for lang, words, ids, slots in _chunks(batches):
+
+        def words(ids: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
             found, n = np.unique(slots[slots >= 0], return_counts=True)
             pairs[found] = np.minimum(pairs[found] + n, top)
-            n = pa.array(np.bincount(ids, minlength=len(words))[1:])
-            none = pa.nulls(len(n))
-            columns = [pa.array([lang] * len(n), pa.string()), words[1:], n, none.cast(pa.int32()), none.cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n", "slice", "pairs"])
+            return [ids[ids > 0]]
+
+        for columns in _counted(batches, 1, words):
+            none = pa.nulls(len(columns[0]))
+            yield pa.RecordBatch.from_arrays([*columns, none.cast(pa.int32()), none.cast(pa.binary())], names)
         pack = zstandard.ZstdCompressor(level=1).compress
         full = [(i, pack(part.tobytes())) for i, part in enumerate(pairs.reshape(-1, SLICE)) if part.any()]
         none = pa.nulls(len(full))
         columns = [none.cast(pa.string()), none.cast(pa.string()), none.cast(pa.int64())]
         columns += [pa.array([i for i, _ in full], pa.int32()), pa.array([p for _, p in full], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n", "slice", "pairs"])
+        yield pa.RecordBatch.from_arrays(columns, names)
 
     return staged(texts.mapInArrow(count, "lang string, phrase string, n bigint, slice int, pairs binary"), "phrase-words")
 
@@ -110,36 +143,32 @@ def _frequent_slots(counted: DataFrame, enough: int) -> np.ndarray:
 
     slices = counted.filter("slice is not null").select("slice", "pairs").repartition("slice").sortWithinPartitions("slice")
     bits = np.zeros(((1 << SLOT_BITS) // SLICE, SLICE // 8), np.uint8)
-    for row in slices.mapInPandas(add, "slice int, bits binary").collect():
+    for row in slices.mapInPandas(add, "slice int, bits binary").toLocalIterator():
         bits[row.slice] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
 
 def _longest_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often each longest window occurs: its words in ``w1`` to ``w5``, null beyond its end."""
+    """How often each longest window occurs in a task: its words in ``w1`` to ``w5``, null beyond its end."""
     columns = [f"w{k + 1}" for k in range(LONGEST)]
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, ids, slots in _chunks(batches):
-            joined = (slots >= 0) & (shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
-            joined = np.concatenate([joined, np.zeros(LONGEST, bool)])
-            starts = np.flatnonzero(joined)
-            if not len(starts):
-                continue
-            ids = np.concatenate([ids, np.zeros(LONGEST, np.int64)])
-            parts, whole = [ids[starts]], np.ones(len(starts), bool)
-            code = parts[0]
-            for k in range(1, LONGEST):
-                whole = whole & joined[starts + k - 1]
-                parts.append(np.where(whole, ids[starts + k], 0))
-                code = np.unique(code * len(words) + parts[-1], return_inverse=True)[1]
-            _, first, n = np.unique(code, return_index=True, return_counts=True)
-            out = [pa.array([lang] * len(n), pa.string())]
-            out += [words.take(pa.array(p[first], mask=p[first] == 0)) for p in parts]
-            yield pa.RecordBatch.from_arrays([*out, pa.array(n)], ["lang", *columns, "n"])
-
-    return texts.mapInArrow(windows, f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint")
+    def windows(ids: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
+        joined = (slots >= 0) & (shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+        joined = np.concatenate([joined, np.zeros(LONGEST, bool)])
+        starts = np.flatnonzero(joined)
+        ids = np.concatenate([ids, np.zeros(LONGEST, np.int64)])
+        parts, whole = [ids[starts]], np.ones(len(starts), bool)
+        for k in range(1, LONGEST):
+            whole = whole & joined[starts + k - 1]
+            parts.append(np.where(whole, ids[starts + k], 0))
+        return parts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _counted(batches, LONGEST, windows):
+            yield pa.RecordBatch.from_arrays(found, ["lang", *columns, "n"])
+
+    return texts.mapInArrow(count, f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint")
 
 
 def _part(words: str, start: Column | int, length: Column | int) -> Column:

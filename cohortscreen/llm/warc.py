@@ -73,11 +73,11 @@ def archive_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return rows.select(F.concat(header, F.lit(BREAK), answer, F.when(revisit, "").otherwise(F.col("payload"))).alias("record"))
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_file: int = 20_000, compression: str = "none") -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, records_per_file: int = 20_000, compression: str = "gzip") -> None:
     """Write pages as archive files of at most ``records_per_file`` records into the new folder ``path``.
 
     The text writer puts the two line breaks that end a record between its lines, so a lost task is
-    simply written again. With ``compression="gzip"`` each file is one gzip member.
+    simply written again. Each file is one gzip member, or plain text with ``compression="none"``.
     """
     writer = archive_records(pages, min_bytes).write.option("lineSep", 2 * BREAK).option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression=compression)

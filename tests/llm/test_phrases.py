@@ -55,6 +55,7 @@ def counted_one_by_one(rows, min_count, cover_percent, top):
 @pytest.mark.parametrize("min_count, cover_percent, top, chunk", [(3, 100, 2000, 8 << 20), (20, 80, 7, 900), (300, 100, 50, 8 << 20)])
 def test_phrases_equal_counting_one_by_one(spark, monkeypatch, min_count, cover_percent, top, chunk):
     monkeypatch.setattr(phrases, "CHUNK_BYTES", chunk)
+    monkeypatch.setattr(phrases, "MOST_WORDS", chunk // 100)
     rows = made_up_documents()
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, n long").repartition(3)
     found = phrases.collocations(documents, min_count, cover_percent, top)
