@@ -27,18 +27,18 @@ def findings_literal(findings) -> Column:
     return F.array(*[finding_literal(f) for f in findings])
 
 
-def _lookup(measure: str, index: Column) -> Column:
+def finding_of_band(measure: str, index: Column) -> Column:
     """The finding of band ``index`` of ``measure``: one constant array, one element lookup."""
     return F.element_at(findings_literal(BAND_FINDINGS[measure]), index + F.lit(1))
 
 
 def grade_pressure(systolic_col: Column, diastolic_col: Column) -> Column:
     """The worse of systolic and diastolic decides; the most severe band is tried first."""
-    return _lookup("blood_pressure", band_indexes(systolic_col, diastolic_col)["blood_pressure"])
+    return finding_of_band("blood_pressure", band_indexes(systolic_col, diastolic_col)["blood_pressure"])
 
 
 def _lipid(cholesterol: Column, measure: str) -> Column:
-    return _lookup(measure, band_indexes(cholesterol=cholesterol)[measure])
+    return finding_of_band(measure, band_indexes(cholesterol=cholesterol)[measure])
 
 
 def grade_total_cholesterol(cholesterol: Column) -> Column:
@@ -58,7 +58,7 @@ def grade_triglycerides(cholesterol: Column) -> Column:
 
 
 def grade_glucose(glucose: Column) -> Column:
-    return _lookup("diabetes", band_indexes(glucose=glucose)["diabetes"])
+    return finding_of_band("diabetes", band_indexes(glucose=glucose)["diabetes"])
 
 
 def lipid_findings(cholesterol: Column) -> list[Column]:

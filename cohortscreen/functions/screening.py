@@ -27,19 +27,25 @@ def band_indexes(
     diastolic: Column | None = None,
     cholesterol: Column | None = None,
     glucose: Column | None = None,
+    *,
+    pressure_bands=rules.PRESSURE_BANDS,
+    hdl_bands=rules.HDL_BANDS,
 ) -> dict[str, Column]:
-    """Position of the matching band of each measure given, keyed by finding name."""
+    """Position of the matching band of each measure given, keyed by finding name.
+
+    The limits in ``pressure_bands`` and ``hdl_bands`` may be columns, for limits that differ by row.
+    """
     ix: dict[str, Column] = {}
     if systolic is not None and diastolic is not None:
         ix["blood_pressure"] = _index_chain(
-            [(systolic >= s) | (diastolic >= d) for s, d, _ in rules.PRESSURE_BANDS if s is not None]
+            [(systolic >= s) | (diastolic >= d) for s, d, _ in pressure_bands if s is not None]
         )
     if cholesterol is not None:
         ix["total_cholesterol"] = _index_chain(
             [cholesterol["total"] <= b for b, _ in rules.TOTAL_CHOLESTEROL_BANDS if b is not None]
         )
         ix["ldl_cholesterol"] = _index_chain([cholesterol["ldl"] <= b for b, _ in rules.LDL_BANDS if b is not None])
-        ix["hdl_cholesterol"] = _index_chain([cholesterol["hdl"] >= b for b, _ in rules.HDL_BANDS if b is not None])
+        ix["hdl_cholesterol"] = _index_chain([cholesterol["hdl"] >= b for b, _ in hdl_bands if b is not None])
         ix["triglycerides"] = _index_chain(
             [cholesterol["triglycerides"] <= b for b, _ in rules.TRIGLYCERIDE_BANDS if b is not None]
         )

@@ -90,10 +90,10 @@ def _as_of_cutoff(records: DataFrame, interval_days: int, as_of: int | None):
     return F.lit(int(as_of) - interval_days * 86400 if as_of is not None else 0)
 
 
-def _newest_visits(records: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(F.col("id").alias("latest_id"), "region"), F.struct("timestamp", "id"))
+def _newest_visits(records: DataFrame, *attributes: str) -> DataFrame:
+    newest = F.max_by(F.struct(F.col("id").alias("latest_id"), *attributes), F.struct("timestamp", "id"))
     return records.groupBy("patientId").agg(newest.alias("_n"), F.max("timestamp").alias("last_visit")).select(
-        "patientId", "_n.latest_id", "_n.region", "last_visit"
+        "patientId", "_n.*", "last_visit"
     )
 
 
@@ -104,12 +104,24 @@ def rescreening_due(records: DataFrame, interval_days: int = 365, as_of: int | N
     aggregate. One row per due patient: the newest record's id and region, and its time.
     """
     cutoff = _as_of_cutoff(records, interval_days, as_of)
-    return _newest_visits(records).where(F.col("last_visit") < cutoff)
+    return _newest_visits(records, "region").where(F.col("last_visit") < cutoff)
 
 
-def rescreening_due_by_region(records: DataFrame, interval_days: int = 365, as_of: int | None = None) -> DataFrame:
-    """Per region of each patient's newest record: patients, and those due for re-screening."""
+def _due_counts(records: DataFrame, attributes: list[str], keys: list, interval_days: int, as_of: int | None) -> DataFrame:
     cutoff = _as_of_cutoff(records, interval_days, as_of)
-    return _newest_visits(records).groupBy("region").agg(
+    return _newest_visits(records, *attributes).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("last_visit") < cutoff).alias("due")
     )
+
+
+def rescreening_due_by_region(records: DataFrame, interval_days: int = 365, as_of: int | None = None) -> DataFrame:
+    """Per region of each patient's newest record: patients, and those due for re-screening."""
+    return _due_counts(records, ["region"], ["region"], interval_days, as_of)
+
+
+def rescreening_due_by_gender_and_age_band(
+    records: DataFrame, interval_days: int = 365, as_of: int | None = None
+) -> DataFrame:
+    """Per gender and ten-year age band of each patient's newest record: patients, and those due."""
+    band = (F.floor(F.col("age") / F.lit(10)) * F.lit(10)).cast("long").alias("age_band")
+    return _due_counts(records, ["gender", "age"], ["gender", band], interval_days, as_of)

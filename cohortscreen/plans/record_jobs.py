@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscreen.operators import breakdowns, grading, histories, profiles, quality, timeline, validation
+from cohortscreen.operators import (
+    breakdowns,
+    demographics,
+    grading,
+    histories,
+    profiles,
+    quality,
+    risk,
+    timeline,
+    trends,
+    validation,
+)
 from cohortscreen.plans import screening
 from cohortscreen.session import new_work_path
 from cohortscreen.sources import results_io, tables
@@ -122,6 +133,31 @@ def rescreening_due_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.rescreening_due_by_region(_records(spark, folder))
 
 
+def rescreening_due_by_gender_and_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The same coverage by gender and ten-year age band."""
+    return breakdowns.rescreening_due_by_gender_and_age_band(_records(spark, folder))
+
+
+def population_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The population's screening counts at the end of every month."""
+    return trends.population_trend(_records(spark, folder))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose screening outcomes change once corrected records replace the stored ones."""
+    return trends.correction_impact(_records(spark, folder), tables.record_arrivals(spark, folder))
+
+
+def demographic_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results graded with limits for age and gender, and which findings they change."""
+    return demographics.demographic_results(_records(spark, folder))
+
+
+def diabetes_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk that each patient's next glucose result is positive, as seen a year before the newest visit."""
+    return risk.diabetes_risk(_records(spark, folder))
+
+
 def rescreening_due(spark: SparkSession, folder: str) -> DataFrame:
     """Patients whose newest visit is over a year before the newest in the table, for outreach."""
     return breakdowns.rescreening_due(_records(spark, folder))

@@ -60,7 +60,7 @@ def test_missing_colon_fails_unless_repaired(spark, scratch):
 def test_screen_population_writes_nothing_on_bad_input(spark, scratch):
     # Made-up input whose third record has a corrupted pressure text.
     src = f"{scratch}/in"
-    records_df(spark, sample_rows()[:2] + [record(3, 3, 3, bp="131/85abc")]).write.parquet(src)
+    records_df(spark, sample_rows()[:2] + [record(3, 3, 3, bp="0/0")]).write.parquet(src)
     out = f"{scratch}/out"
     with pytest.raises(PySparkException, match="incorrect blood pressure format"):
         screening.screen_population(spark, src, out)
