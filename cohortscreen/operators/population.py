@@ -71,7 +71,8 @@ def patient_outcomes(results: DataFrame) -> DataFrame:
     )
 
 
-def _population_counts(results: DataFrame) -> DataFrame:
+def population_counts(results: DataFrame) -> DataFrame:
+    """One row: patients, how many meet each screening predicate, and those with confirmed diabetes."""
     outcomes = patient_outcomes(results)
     return outcomes.agg(
         F.count(F.lit(1)).alias("patients"),
@@ -137,15 +138,18 @@ def healthy_ratio(results: DataFrame) -> DataFrame:
     return _one_ratio(results, "healthy")
 
 
-def summarize_counts(counts: DataFrame) -> DataFrame:
-    """Percentages and report from one row of ``patients``, the three counts and ``confirmed``."""
+def summarize_counts(counts: DataFrame, keep: bool = False) -> DataFrame:
+    """Percentages and report from one row of ``patients``, the three counts and ``confirmed``.
+
+    With ``keep``, the counts stay in the result.
+    """
     pct = {
         "high_blood_pressure_pct": whole_percent(float_ratio(F.col("high_blood_pressure"), F.col("patients"))),
         "high_cholesterol_pct": whole_percent(float_ratio(F.col("high_cholesterol"), F.col("patients"))),
         "diabetes_pct": whole_percent(float_ratio(F.col("confirmed"), F.col("patients"))),
         "healthy_pct": whole_percent(float_ratio(F.col("healthy"), F.col("patients"))),
     }
-    with_pct = counts.select(*[c.alias(n) for n, c in pct.items()])
+    with_pct = counts.select(*(counts.columns if keep else []), *[c.alias(n) for n, c in pct.items()])
     return with_pct.withColumn(
         "report",
         report_text(
@@ -156,4 +160,4 @@ def summarize_counts(counts: DataFrame) -> DataFrame:
 
 def population_summary(results: DataFrame) -> DataFrame:
     """Whole-percent shares and the printed report; one exchange on patientId."""
-    return summarize_counts(_population_counts(results))
+    return summarize_counts(population_counts(results))

@@ -39,3 +39,35 @@ def with_previous(df: DataFrame, key: str, order_cols: list[str], value_col: str
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")) & (F.col("_row") == 1)
     joined = ordered.join(carried, same, "left")
     return joined.withColumn(out_col, F.coalesce(out_col, "_carried")).select(*df.columns, out_col)
+
+
+def with_latest_before(events: DataFrame, history: DataFrame, key: str, time: str, tie: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the last ``history`` row of the same key whose ``time`` is smaller, as a struct.
+
+    Of history rows with the same time, that with the greatest ``tie`` counts. Null where there is none.
+    Both tables are sorted together into ranges of about equal row counts, so a key with very many rows
+    in either spans several ranges, and no event is paired with more than one history row.
+    """
+    spark = events.sparkSession
+    past = history.select(
+        key, time, F.struct(*history.columns).alias("_past"), F.col(tie).alias("_tie"), F.lit(1).alias("_kind")
+    )
+    rows = events.withColumn("_kind", F.lit(0)).unionByName(past, allowMissingColumns=True)
+    order = [time, "_kind", "_tie"]  # an event comes before history rows of its own time
+    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    path = new_work_path(spark, "ordered-ranges")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+
+    within = Window.partitionBy(key, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = ranged.withColumn("_found", F.last("_past", ignorenulls=True).over(within)).where("_kind = 0")
+
+    # At most one row for each key and range.
+    ends = ranged.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_at")).agg(
+        F.max_by("_past", F.when(F.col("_kind") == 1, F.struct(time, "_tie"))).alias("_last")
+    )
+    earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier)).where("_carried is not null")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")) & F.col("_found").isNull()
+    joined = found.join(carried.drop("_last"), same, "left")
+    return joined.withColumn(out_col, F.coalesce("_found", "_carried")).select(*events.columns, out_col)

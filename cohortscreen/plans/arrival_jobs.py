@@ -8,6 +8,7 @@ from cohortscreen.operators import arrivals, grading
 from cohortscreen.session import new_work_path
 from cohortscreen.schemas import RESULT_SCHEMA
 from cohortscreen.sources import tables
+from cohortscreen.streaming import alerts
 from cohortscreen.streaming import arrivals as stream
 
 
@@ -81,3 +82,11 @@ def stream_confirmed_diabetes(spark: SparkSession, folder: str, state: str | Non
 
 def stream_latest_per_patient(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     return stream.arrivals_latest_per_patient(spark, _streamed(spark, folder, state))
+
+
+def stream_crisis_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Read the feed as a stream; one alert per crisis, with the patient's visit before it."""
+    state = state or new_work_path(spark, "crisis-alerts")
+    messages = stream.arrivals_stream(spark, f"{folder}/record_arrivals.parque[t]")
+    alerts.raise_crisis_alerts(messages, tables.health_records(spark, folder), state)
+    return alerts.crisis_alerts(spark, state)

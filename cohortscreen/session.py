@@ -48,6 +48,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute path within its file system, without the system's name."""
+    jpath, fs = _fs_path(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+
+
 def new_run_id() -> str:
     """An id for one run; the leading letter keeps partition discovery from reading it as a number."""
     return "r" + uuid.uuid4().hex

@@ -127,7 +127,7 @@ def test_pressure_text_accepted(spark, bp, s, d):
 # Made-up malformed pressure texts, one per way a text can be wrong.
 @pytest.mark.parametrize(
     "bp",
-    ["/80", "1/2/3", "120//80", "120.0/80", "0/80", "2147483648/80", " 120/80",
+    ["/80", "120/-80", "1/2/3", "120//80", "120.0/80", "0/80", "2147483648/80", " 120/80",
      "120/80\n", "", None, "120 / 80", "１２０/80", "120/80x", "130-85", "130/85 mmHg"],
 )
 def test_bad_pressure_fails_the_job(spark, bp):

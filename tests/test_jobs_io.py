@@ -1,5 +1,6 @@
 """Whole jobs that write: saved results, exports, the screening job and the merge."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from cohortscreen.operators import arrivals, grading
 from cohortscreen.plans import screening
 from cohortscreen.schemas import ARRIVAL_SCHEMA, LINE_SCHEMA
-from cohortscreen.sources import results_io
+from cohortscreen.sources import intake, results_io
 from tests.helpers import spark_rows
 from tests.records import sample_json_lines, sample_rows, record, records_df
 from tests.test_grading import SAMPLE_REPORT
@@ -100,7 +101,8 @@ def test_strict_intake_job_fails_and_writes_nothing(spark, scratch):
 
 def test_screen_intake_lines_repairs_and_summarizes(spark, scratch):
     texts = sample_json_lines(missing_colon=True) + ["{broken", ""]
-    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], LINE_SCHEMA)
+    spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], LINE_SCHEMA).write.parquet(f"{scratch}/lines/new")
+    lines = intake.lines_stream(spark, f"{scratch}/lines/*")
     s = screening.screen_intake_lines(spark, lines, f"{scratch}/out", f"{scratch}/state").first()
     assert s.report == SAMPLE_REPORT
     assert screening.quarantined_lines(spark, f"{scratch}/state").count() == 1
@@ -143,3 +145,28 @@ def test_merge_twice_gives_the_same_table(spark):
     assert once.count() == 15
     r1 = [x for x in once.collect() if x.recordId == 301][0]
     assert r1.healthResults[5].status == "Normal"
+
+
+def feeds(spark, stored):
+    """Made-up feeds: an intake line for patient 5, and arrivals that correct record 1 and add record 9."""
+    line = '{"id":5,"patientId":5,"age":30,"gender":"F","region":"N","timestamp":9,"glucoseLvl":130,"cholesterol":{"total":180,"ldl":90,"hdl":50,"triglycerides":120},"heartRate":70,"bloodPressure":"150/70"}'
+    lines = spark.createDataFrame([("f", 1, line), ("f", 2, line), ("f", 3, "{"), ("f", 4, "")], LINE_SCHEMA)
+    t = dt.datetime(2026, 1, 1)
+    messages = [(t, *record(1, 1, 5)), (t, *record(9, 2, 9, bp="150/70")), (t, *record(2, 2, 5, bp="wrong")), (t, *record(2, 2, 5, bp="wrong"))]
+    return records_df(spark, stored), lines, spark.createDataFrame(messages, ARRIVAL_SCHEMA)
+
+
+def test_all_feeds_are_published_together(spark, scratch):
+    stored = [record(1, 1, 5, bp="150/70"), record(1, 3, 5, bp="150/70"), record(2, 2, 5)]
+    r = screening.screen_all_feeds(*feeds(spark, stored), f"{scratch}/out").first()
+    assert tuple(r)[:8] == (5, 1, 2, 3, 2, 0, 1, 1)
+    assert "High Blood Pressure: 67%" in r.report and "Healthy Patients: 33%" in r.report
+    assert sorted(os.listdir(f"{scratch}/out")) == ["rejected_lines", "rejected_messages", "results"]
+    assert sorted(x.recordId for x in results_io.read_results(spark, f"{scratch}/out/results").collect()) == [1, 2, 5, 5, 9]
+
+
+def test_an_invalid_stored_record_leaves_nothing(spark, scratch):
+    # Record 1 is corrected by an arrival, but its stored version is made up to be invalid.
+    with pytest.raises(PySparkException, match="record id: 1"):
+        screening.screen_all_feeds(*feeds(spark, [record(1, 1, 5, glucose=0)]), f"{scratch}/out")
+    assert os.listdir(scratch) == []
