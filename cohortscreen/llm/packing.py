@@ -1,27 +1,27 @@
 """Packing documents into training sequences that all show the same mixture of sources.
 
-The documents of each source queue up. In every round each queue earns tokens in proportion to its
-source's share, and sends documents as soon as it has earned them; what it has left carries over to
-the next round (deficit round-robin). So every stretch of sequences holds the sources in their target
-proportions. A document is due in the round in which its source has earned all tokens up to its end,
-which follows from a running total, so no task has to play the rounds one after another.
-Rounds form segments, and each segment is cut into full sequences on its own.
+The documents of each source queue up, and in every sequence each queue may send tokens in proportion to
+its source's share of the whole. Fractions of a token that it could not send carry over to the next
+sequence (deficit round-robin). Documents are cut where a queue's turn ends. What a queue has earned up
+to any sequence follows from its share alone, so every task can place its own documents, and the
+tokens themselves are never shuffled.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.staging import running_total, source_key, staged
+from cohortscreen.llm.staging import source_key, staged
 
 BATCH_ROWS = 256  # documents that a task holds as Python objects at a time
 ENDING = re.compile(r"(.*[^\W\d_])([!#$%&()*+,\-./:;<=>?@\[\\\]^{|}~]+)", re.DOTALL)
@@ -89,6 +89,46 @@ def word_tokenizer(path: str, end_id: int) -> Callable[[str], bytes]:
     return encode
 
 
+class Turns:
+    """Which places of which sequences belong to the tokens of each queue.
+
+    The first ``j`` queues together own ``earned(j, s)`` tokens of the first ``s`` sequences: their share,
+    rounded down. So shares add up exactly, and a queue is never off by more than a token.
+    """
+
+    def __init__(self, totals: list[int], length: int):
+        self.length, self.total = length, sum(totals)
+        self.ends = [0, *accumulate(totals)]
+
+    def earned(self, queues: int, sequences: int) -> int:
+        return min(sequences * self.length, self.total) * self.ends[queues] // self.total
+
+    def sent(self, queue: int, sequences: int) -> int:
+        return self.earned(queue + 1, sequences) - self.earned(queue, sequences)
+
+    def pieces(self, queue: int, at: int, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """Cut ``n`` tokens from place ``at`` of a queue into ``(start, size, sequence, offset)``."""
+        sequence = at * self.total // ((self.ends[queue + 1] - self.ends[queue]) * self.length)
+        while self.sent(queue, sequence) > at:
+            sequence -= 1
+        start = 0
+        while start < n:
+            end = self.sent(queue, sequence + 1)
+            if end > at + start:
+                size = min(end - at, n) - start
+                before = self.earned(queue, sequence + 1) - self.earned(queue, sequence)
+                yield start, size, sequence, before + at + start - self.sent(queue, sequence)
+                start += size
+            sequence += 1
+
+
+def _large_sources(texts: DataFrame, share: float) -> list[str]:
+    """The sources that hold ``share`` of all text or more, so at most ``1 / share`` of them."""
+    sizes = staged(texts.groupBy("_source").agg(F.sum(F.octet_length("_text") + 1).alias("_size")), "packing-sources")
+    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    return sorted(r[0] for r in sizes.filter(F.col("_size") >= share * total).select("_source").collect())
+
+
 def pack(
     documents: DataFrame,
     encode: Callable[[str], bytes],
@@ -96,43 +136,49 @@ def pack(
     text: str = "text",
     source: str = "source",
     length: int = 4096,
-    segment_tokens: int = 1 << 24,
+    least: int = 64,
 ) -> DataFrame:
     """The pieces that documents are cut into, each with its place in a sequence and its ``ids``.
 
-    ``start`` counts the document's tokens before the piece, ``offset`` the sequence's. A source's
-    target share is its share of all tokens, so all queues last to the end. Only the last sequence of
-    a segment may be shorter than ``length``. A null text counts as empty, a missing source as a source
-    of its own; repeated rows are packed as often as they come.
+    ``start`` counts the document's tokens before the piece, ``offset`` the sequence's. Every sequence holds
+    each source in proportion to its share of all tokens, to within two tokens; only the last sequence may
+    be shorter than ``length``. Sources too small for ``least`` bytes of a sequence share a queue and follow
+    each other there in the order of the table. A null text counts as empty, a missing source as a source of
+    its own; repeated rows are packed as often as they come.
     """
     kind = documents.schema[key].dataType.simpleString()
+    texts = documents.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"), source_key(source).alias("_source"))
+    large = _large_sources(texts, least / length)
+    queue = F.array_position(F.array(*map(F.lit, large)), F.col("_source")) if large else F.lit(0)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, sent = TaskContext.get().partitionId(), [0] * (len(large) + 1)
         for batch in _in_parts(batches):
-            ids, counts = [], []
-            for t in batch["_text"]:
-                own = np.frombuffer(encode(t.as_py() or ""), "<u4")
+            ids, counts, before = [], [], []
+            for t, q in zip(batch["_text"], batch["_queue"].to_pylist()):
+                own = np.frombuffer(encode(t.as_py()), "<u4")
                 counts.append(len(own))
+                before.append(sent[q])
+                sent[q] += len(own)
                 ids.append(own.astype("<u2" if own.max(initial=0) < 1 << 16 else "<u4").tobytes())
-            columns = {key: batch[key], "_source": batch["_source"]}
-            columns |= {"_ids": pa.array(ids, pa.binary()), "doc_tokens": pa.array(counts, pa.int64())}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    rows = documents.select(key, F.col(text).alias("_text"), source_key(source).alias("_source"))
-    rows = rows.mapInArrow(tokenized, f"`{key}` {kind}, _source string, _ids binary, doc_tokens bigint")
-    rows = staged(rows.withColumn("_row", F.monotonically_increasing_id()), "packing-tokens")
-
-    lengths = rows.select("_row", "_source", "doc_tokens")
-    shares = lengths.groupBy("_source").agg(F.sum("doc_tokens").alias("_all"))
-    total = shares.agg(F.sum("_all")).first()[0] or 1
-    queued = running_total(lengths, ["_source"], "_row", F.col("doc_tokens"), "_before")
-    earned = (F.col("_before") + F.col("doc_tokens")) / F.greatest("_all", F.lit(1)) * F.lit(total / length)
-    due = queued.join(staged(shares, "packing-shares"), "_source").withColumn("_round", F.ceil(earned).cast("bigint"))
-    segment = F.floor(F.col("_round") / F.lit(max(1, segment_tokens // length))).cast("bigint")
-    order = Window.partitionBy("_segment").orderBy("_round", "_source", "_before", "_row")
-    placed = due.withColumn("_segment", segment).withColumn(
-        "_at", F.sum("doc_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
+            columns = {key: batch[key], "_queue": batch["_queue"], "_task": pa.array([task] * len(ids), pa.int32())}
+            columns |= {"_before": pa.array(before, pa.int64()), "doc_tokens": pa.array(counts, pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns | {"_ids": pa.array(ids, pa.binary())})
+
+    rows = texts.select(key, "_text", queue.cast("int").alias("_queue")).mapInArrow(
+        tokenized, f"`{key}` {kind}, _queue int, _task int, _before bigint, doc_tokens bigint, _ids binary"
     )
+    rows = staged(rows, "packing-tokens")
+
+    # One row for each task and queue tells where the task's documents stand in the queue.
+    sums = staged(rows.groupBy("_queue", "_task").agg(F.sum("doc_tokens").alias("_n")), "packing-queues")
+    totals = {r[0]: r[1] for r in sums.groupBy("_queue").agg(F.sum("_n")).collect()}
+    own = [q for q, n in sorted(totals.items()) if q and n * length >= 2 * sum(totals.values())]
+    turns = Turns([sum(n for q, n in totals.items() if q not in own), *(totals[q] for q in own)], length)
+    place = F.array_position(F.array(*map(F.lit, own)), F.col("_queue")) if own else F.lit(0)
+    earlier = Window.partitionBy("_place").orderBy("_task", "_queue").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.withColumn("_place", place.cast("int"))
+    starts = starts.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
 
     pieces = pa.schema([
         (name, pa.binary() if name == "ids" else pa.int64())
@@ -142,20 +188,17 @@ def pack(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_parts(batches):
             found = []
-            places = zip(*(batch[c].to_pylist() for c in ("_ids", "doc_tokens", "_segment", "_at")))
-            for row, (ids, n, seg, at) in enumerate(places):
-                start, ids = 0, np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4").astype("<u4").tobytes()
-                while start < n:
-                    sequence, offset = divmod(at + start, length)
-                    size = min(length - offset, n - start)
-                    found.append((row, start, size, ids[4 * start : 4 * (start + size)], n, (seg << 32) + sequence, offset))
-                    start += size
+            places = zip(*(batch[c].to_pylist() for c in ("_ids", "doc_tokens", "_place", "_at")))
+            for row, (ids, n, queue, at) in enumerate(places):
+                ids = np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4").astype("<u4").tobytes()
+                for start, size, sequence, offset in turns.pieces(queue, at, n):
+                    found.append((row, start, size, ids[4 * start : 4 * (start + size)], n, sequence, offset))
             if found:
                 row, *rest = (pa.array(c, f.type) for c, f in zip(zip(*found), pieces))
                 yield pa.RecordBatch.from_arrays([batch[key].take(row), *rest], [key, *pieces.names[1:]])
 
-    placed = placed.select("_row", "_segment", "_at")
-    return rows.join(placed, "_row").select(key, "_ids", "doc_tokens", "_segment", "_at").mapInArrow(
+    placed = rows.filter("doc_tokens > 0").join(starts, ["_queue", "_task"])
+    return placed.select(key, "_ids", "doc_tokens", "_place", (F.col("_start") + F.col("_before")).alias("_at")).mapInArrow(
         cut,
         f"`{key}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
     )

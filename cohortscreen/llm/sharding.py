@@ -54,18 +54,18 @@ def _weighted_cuts(rows: DataFrame, wanted: dict[int, float]) -> dict[int, tuple
     return {k: (prefix[k], below[k], at[k]) for k in wanted}
 
 
-def split(rows: DataFrame, dimensions: list[str], shards: int, tie_share: float = 0.01) -> DataFrame:
+def split(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
     """Add ``shard``, 0 to ``shards - 1``, to ``rows``.
 
     ``rows`` has the ``dimensions``, whole numbers from 0 up to 2**31 - 1; ``_group``, a number of
     that range that equal texts share; ``_spread``, one that tells documents apart; and ``_size``.
-    It is read many times: pass a staged table. Rows that tie at a split go to one side together
-    unless they hold more than ``tie_share`` of a shard; then they are split by ``_spread``.
+    It is read many times: pass a staged table. Equal texts go to one side of a split together; only
+    those that are too many for a whole shard are split, by ``_spread``.
     """
     extents = rows.agg(F.sum("_size").alias("size"), *[F.max(d).alias(d) for d in dimensions]).first()
     if extents["size"] is None:
         return rows.withColumn("shard", F.lit(0))
-    tie = tie_share * extents["size"] / shards
+    tie = extents["size"] / shards
     leaves, node = {0: (0, shards)}, F.lit(0)
     while open_ := {k: v for k, v in leaves.items() if v[1] - v[0] > 1}:
         at = rows.withColumn("_node", node).filter(F.col("_node").isin(list(open_)))
@@ -109,6 +109,34 @@ def split(rows: DataFrame, dimensions: list[str], shards: int, tie_share: float
     return rows.withColumn("shard", node.cast("int")).drop("_node")
 
 
+def even_out(rows: DataFrame, shards: int, small: float = 0.01) -> DataFrame:
+    """Move groups of equal texts from shards above the mean size to those below it.
+
+    Splits that keep equal texts together leave shards uneven. Only groups of up to ``small`` of a shard
+    move, each as a whole, as many as a shard has above the mean.
+    """
+    groups = staged(rows.groupBy("shard", "_group").agg(F.sum("_size").alias("_n")), "sharding-groups")
+    sizes = {r[0]: r[1] for r in groups.groupBy("shard").agg(F.sum("_n")).collect()}  # one row per shard
+    mean = sum(sizes.values()) / shards
+    movable = groups.filter(F.col("_n") <= small * mean)
+    can_move = {r[0]: r[1] for r in movable.groupBy("shard").agg(F.sum("_n")).collect()}
+    surplus = {k: min(n - mean, can_move.get(k, 0)) for k, n in sizes.items() if n > mean}
+    if not surplus:
+        return rows
+
+    per_shard = lambda values: F.coalesce(*[F.when(F.col("shard") == k, F.lit(v)) for k, v in values.items()])
+    leaving = running_total(movable.filter(F.col("shard").isin(list(surplus))), ["shard"], "_group", F.col("_n"), "_before")
+    leaving = leaving.filter(F.col("_before") + F.col("_n") <= per_shard(surplus)).select("shard", "_group", "_n", F.lit(0).alias("_all"))
+    leaving = running_total(staged(leaving, "sharding-leaving"), ["_all"], "_group", F.col("_n"), "_before")
+    room, target = 0.0, F.lit(None).cast("int")
+    for k in range(shards):
+        if sizes.get(k, 0) < mean:
+            room += mean - sizes.get(k, 0)
+            target = F.coalesce(target, F.when(F.col("_before") + F.col("_n") / 2 <= room, F.lit(k)))
+    moves = leaving.select("shard", "_group", target.alias("_to"))
+    return rows.join(moves, ["shard", "_group"], "left").withColumn("shard", F.coalesce("_to", "shard")).drop("_to")
+
+
 def shard_documents(documents: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its ``shard`` and its gapless ``slot`` there, from 0.
 
@@ -129,5 +157,6 @@ def shard_documents(documents: DataFrame, shards: int, key: str = "doc_id", text
         F.pmod(F.xxhash64(key), F.lit((1 << 62) - 1)).alias("_spread"),
     )
     placed = split(staged(rows, "sharding-metadata"), ["_length", "_script"], shards)
+    placed = staged(even_out(placed, shards), "sharding-placed")
     placed = placed.select(key, F.col("_size").alias("size"), "text_crc32", "shard")
     return running_total(placed, ["shard"], key, F.lit(1).cast("bigint"), "slot")

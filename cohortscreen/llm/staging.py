@@ -3,15 +3,36 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortscreen.session import new_work_path
+from cohortscreen.session import new_work_path, remove_own_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting(paths: list[str]) -> Iterator[None]:
+    """Note in ``paths`` where ``staged`` writes meanwhile."""
+    token = _noted.set(paths)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def remove_noted(spark: SparkSession, paths: list[str]) -> None:
+    """Remove noted tables, once all results that read them are written, and empty the list."""
+    while paths:
+        remove_own_folder(spark, paths.pop())
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
@@ -20,6 +41,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
+    if _noted.get() is not None:
+        _noted.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version of the same rule, on small made-up tables."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -61,6 +62,22 @@ def test_shards_are_gapless_and_even(documents):
     assert max(sizes) - min(sizes) < 2 * max(r["size"] for r in rows)
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Made-up texts, with one group of copies larger than a shard and others of a third of one."""
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices(WORDS, k=draw.randint(5, 60))) for _ in range(3000)]
+    texts += ["all over " * 10] * 2500 + ["here " * 20] * 300 + ["there " * 15] * 400 + [None, "", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = sharding.shard_documents(df, 8).collect()
+    sizes, shards_of = {}, {}
+    for r in rows:
+        sizes[r.shard] = sizes.get(r.shard, 0) + r["size"]
+        shards_of.setdefault(texts[r.doc_id] or "", set()).add(r.shard)
+    assert {t for t, s in shards_of.items() if len(s) > 1} == {"all over " * 10}
+    mean = sum(sizes.values()) / 8
+    assert len(sizes) == 8 and max(abs(n - mean) for n in sizes.values()) < 0.03 * mean
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     values = np.round(draw.normal(size=(700, 8)), 1).tolist() + [[0.5] * 8] * 300
@@ -88,6 +105,30 @@ def test_packing_keeps_every_token(documents):
     assert sum(n != 64 for n in sequences.values()) <= 1
 
 
+@pytest.mark.parametrize("least", [1, 20])
+def test_every_sequence_shows_the_same_mixture(documents, least):
+    encode = lambda t: np.ones(len(t.split()) + 1, "<u4").tobytes()
+    sources = {r.doc_id: r.source for r in documents.collect()}
+    rows = packing.pack(documents, encode, length=100, least=least).collect()
+    total, held = sum(r.length for r in rows), {}
+    for r in rows:
+        held.setdefault(sources[r.doc_id], {}).setdefault(r.sequence_id, []).append(r.length)
+    for source, own in held.items():
+        share = 100 * sum(map(sum, own.values())) / total
+        if share >= 2 * least:
+            assert all(abs(sum(own.get(s, [0])) - share) < 2 for s in range(total // 100)), source
+
+
+def test_word_tokenizer_equals_the_tokenizer(spark, data_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, encode = Tokenizer.from_file(path), packing.word_tokenizer(path, end_id=2)
+    texts = [r.text or "" for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").collect()]
+    for text in [*texts, "", " \n\t a\r\nB ", "İSTANBUL don't <|end|> x_y!? É", "a" * 3000, "e\u0301 \u00a0 1,000.50"]:
+        assert list(np.frombuffer(encode(text), "<u4")) == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
 @pytest.mark.parametrize("block_bytes", [700, 1 << 20])
 def test_repeats_equal_a_set_of_all_windows(documents, block_bytes):
     found = {r.doc_id: r for r in repeated_passages.remove_repeats(documents, block_bytes=block_bytes).collect()}
@@ -146,6 +187,12 @@ def test_ranking_predicts_held_out_labels(spark):
     assert sum(right) / len(right) > 0.95
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(1, None)], [(99, 0)]])
+def test_ranking_with_nothing_to_prefer(documents, spark, labels):
+    scored = quality_ranking.score_documents(documents, spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert len(scored) == documents.count() and {(r.score, r.predicted) for r in scored} == {(0.5, 1)}
+
+
 def test_empty_tables(documents):
     none = documents.filter("false")
     for operator in (quality_rules.judge, mixing.mix, repeated_passages.remove_repeats, near_duplicates.near_duplicate_groups):
