@@ -7,25 +7,43 @@ Each stage takes the documents that the one before kept, and all but the last re
 3. passages that stand earlier in the corpus too are cut out;
 4. sources are mixed to their target weights, by leaving out or repeating documents;
 5. the mix is tokenized and packed into sequences of 4096 tokens.
+
+Write what a stage returns before calling the next one: each stage first removes the intermediate tables
+of the one before.
 """
 
 from __future__ import annotations
 
 import os
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscreen.llm import mixing, near_duplicates, packing, quality_rules, repeated_passages
-from cohortscreen.llm.staging import staged
+from cohortscreen.llm.staging import noting, remove_noted, staged
+
+_intermediate: list[str] = []  # tables of the stage called last
+
+
+def _stage(function):
+    @wraps(function)
+    def clean_then_run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_noted(spark, _intermediate)
+        with noting(_intermediate):
+            return function(spark, docs, sf_dir)
+
+    return clean_then_run
 
 
+@_stage
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
     good = quality_rules.judge(docs).filter("kept").select("doc_id")
     return docs.join(good, "doc_id", "left_semi").select(docs.columns)
 
 
+@_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates; of repeated rows, one."""
     groups = near_duplicates.near_duplicate_groups(docs)
@@ -33,6 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their texts without passages that stand earlier too."""
     cut = repeated_passages.remove_repeats(docs).select("doc_id", repeated_passages.readable("kept").alias("text"))
@@ -41,6 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return left.withColumn("n_chars", n_chars).select(docs.columns)
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix takes it."""
     copies = mixing.mix(docs).filter("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies"))
@@ -48,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of packed sequences with their token ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -66,6 +87,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, each written before the next begins."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    done: list[str] = []
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        written: list[str] = []
+        with noting(written):
+            docs = staged(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        remove_noted(spark, done)
+        done = written
+    remove_noted(spark, _intermediate)
     return docs
