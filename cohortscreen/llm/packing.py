@@ -186,6 +186,8 @@ def pack(
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cached in (_words, _tokenizer):  # Spark keeps its Python workers, and all texts are tokenized by now
+            cached.cache_clear()
         for batch in _in_parts(batches):
             found = []
             places = zip(*(batch[c].to_pylist() for c in ("_ids", "doc_tokens", "_place", "_at")))
