@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cohortscreen.llm import mixing, near_duplicates, packing, quality_rules, repeated_passages
 from cohortscreen.llm.staging import noting, remove_noted, staged
 
+ROWS_PER_BATCH = 1000  # documents that Spark hands to Python at a time; its default of 10,000 takes far more memory
 _intermediate: list[str] = []  # tables of the stage called last
 
 
@@ -30,6 +31,7 @@ def _stage(function):
     @wraps(function)
     def clean_then_run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         remove_noted(spark, _intermediate)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
         with noting(_intermediate):
             return function(spark, docs, sf_dir)
 
