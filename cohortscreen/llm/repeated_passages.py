@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, bucket_bits, mixed, read_counts, to_blocks, with_counts
@@ -199,6 +199,7 @@ def remove_repeats(
     text: str = "text",
     length: int = 100,
     block_bytes: int = BLOCK_BYTES,
+    as_text: bool = False,
 ) -> DataFrame:
     """For each document, the bytes ``kept`` of its text, and ``n_bytes``, ``n_removed``, ``n_spans``.
 
@@ -206,6 +207,7 @@ def remove_repeats(
     smaller key, or before in the same one. Strings don't reach over the end of a text; all are judged as
     the texts came in. Texts shorter than ``length`` stay whole, a null text is an empty one, and of repeated
     rows the first stays. Keys are whole numbers, a null key counting as the smallest. ``length`` is at least 2 * GRAM.
+    With ``as_text``, ``kept`` is a text, without characters that a removed passage has cut apart.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
@@ -278,7 +280,8 @@ def remove_repeats(
                 for doc, a, b in zip(block.keys.tolist(), block.starts.tolist(), (block.starts[1:] - 1).tolist()):
                     own = gone[a:b]
                     spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-                    rows.append((doc, block.data[a:b][~own].tobytes(), b - a, int(own.sum()), spans))
+                    kept = block.data[a:b][~own].tobytes()
+                    rows.append((doc, kept.decode(errors="ignore") if as_text else kept, b - a, int(own.sum()), spans))
                 yield pd.DataFrame(rows, columns=["key", "kept", "n_bytes", "n_removed", "n_spans"])
 
     counted = with_counts(blocks, lambda block: stretches(block, length).gram)
@@ -286,19 +289,9 @@ def remove_repeats(
     covered = runs.groupBy("bucket").applyInPandas(merge, "block bigint, covered binary")
     covered = covered.groupBy("block").agg(F.collect_list("covered").alias("covered"))
     left = blocks.join(covered, "block", "left").select("keys", "starts", "data", "covered").mapInPandas(
-        cut, "key bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+        cut, f"key bigint, kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
     return left.select(
         F.nullif("key", F.lit(NO_KEY)).cast(documents.schema[key].dataType).alias(key),
         "kept", "n_bytes", "n_removed", "n_spans",
     )
-
-
-def readable(kept: str) -> Column:
-    """The text of a column of kept bytes, without characters that a removed passage has cut apart."""
-
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda b: bytes(b).decode(errors="ignore"))
-
-    return decode(F.col(kept))

@@ -143,6 +143,14 @@ def test_repeats_equal_a_set_of_all_windows(documents, block_bytes):
         assert bytes(found[doc.doc_id].kept) == bytes(b for b, g in zip(raw, gone) if not g)
 
 
+def test_kept_text_has_no_halves_of_characters(spark):
+    passage = "é" * 60
+    df = spark.createDataFrame([(1, passage), (2, "x" + passage), (3, passage[:51] + "ü")], "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in repeated_passages.remove_repeats(df, as_text=True).collect()}
+    whole = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(df).collect()}
+    assert kept == {i: b.decode(errors="ignore") for i, b in whole.items()} and kept[1] == passage and kept[2] == "x"
+
+
 @pytest.mark.parametrize("part_sets", [3, 4000])
 def test_near_duplicates_equal_all_pairs(documents, part_sets):
     rows = near_duplicates.near_duplicate_groups(documents, part_sets=part_sets, block_bytes=2000).collect()
