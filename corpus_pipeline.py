@@ -56,7 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their texts without passages that stand earlier too."""
-    cut = repeated_passages.remove_repeats(docs).select("doc_id", repeated_passages.readable("kept").alias("text"))
+    cut = repeated_passages.remove_repeats(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
     left = docs.drop("text", "n_chars").join(cut, "doc_id")
     n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
     return left.withColumn("n_chars", n_chars).select(docs.columns)
