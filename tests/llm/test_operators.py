@@ -144,11 +144,10 @@ def test_repeats_equal_a_set_of_all_windows(documents, block_bytes):
 
 
 def test_kept_text_has_no_halves_of_characters(spark):
-    passage = "é" * 60
-    df = spark.createDataFrame([(1, passage), (2, "x" + passage), (3, passage[:51] + "ü")], "doc_id long, text string")
-    kept = {r.doc_id: r.kept for r in repeated_passages.remove_repeats(df, as_text=True).collect()}
-    whole = {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeats(df).collect()}
-    assert kept == {i: b.decode(errors="ignore") for i, b in whole.items()} and kept[1] == passage and kept[2] == "x"
+    passage = " ".join(random.Random(1).choices(WORDS, k=40))
+    df = spark.createDataFrame([(1, passage + "é"), (2, "x" + passage + "ã!")], "doc_id long, text string")  # é and ã share a byte
+    assert {r.doc_id: r.kept for r in repeated_passages.remove_repeats(df, as_text=True).collect()} == {1: passage + "é", 2: "x!"}
+    assert bytes(repeated_passages.remove_repeats(df).filter("doc_id = 2").first().kept) == b"x\xa3!"
 
 
 @pytest.mark.parametrize("part_sets", [3, 4000])
