@@ -4,9 +4,10 @@ Only the longest window that begins at each word is counted, padded where its pi
 ``ROLLUP`` over the window's words then sums these counts into those of all shorter phrases, since each
 occurrence of a phrase begins exactly one window.
 
-Most windows hold a pair of words that is too rare for any frequent phrase. A first pass counts pairs
-in a table of hash slots of fixed size, and windows end at a pair whose slot is too rare. Pairs that
-share a slot only keep a window longer than needed, so the counts of frequent phrases stay exact.
+Most windows hold two or three words in a row that are too rare for any frequent phrase. A first pass
+counts pairs of words in a table of hash slots of fixed size, a second one the triples whose pairs are
+frequent, and windows end where a slot is too rare. Runs of words that share a slot only keep a window
+longer than needed, so the counts of frequent phrases stay exact.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from cohortscreen.llm.staging import staged
 CHUNK_BYTES = 8 << 20  # text that a task holds as separate words at a time
 MOST_WORDS = 500_000  # distinct words that a task numbers before it sends its counts
 SLOT_BITS = 27
-SLICE = 1 << 16  # slots in a row of the pair table
+SLICE = 1 << 16  # slots in a row of a slot table
 LONGEST = 5
 
 _CAPITALS = bytes(range(65, 91))
@@ -50,12 +52,10 @@ class _Counts(dict):
         return number
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as word numbers, and the slot of each word and the next, -1 where a piece ends between them."""
+        """The texts as word numbers, 0 where a piece ends, and each word's hash."""
         words = b".".join([*texts, b""]).translate(_FOLD).replace(b".", b" . ").split()
         ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        hashes = np.array(self.hashes, np.uint64)[ids]
-        slots = mixed((hashes[:-1] << np.uint64(32)) | hashes[1:]) >> np.uint64(64 - SLOT_BITS)
-        return ids, np.where((ids[:-1] > 0) & (ids[1:] > 0), slots.astype(np.int64), -1)
+        return ids, np.array(self.hashes, np.uint64)[ids]
 
     def add(self, phrases: list[np.ndarray]) -> None:
         """Count phrases given as one array for each place in them."""
@@ -76,8 +76,23 @@ class _Counts(dict):
             yield [pa.array([self.lang] * len(part[0]), pa.string()), *texts, pa.array(self.n[at : at + 100_000])]
 
 
+def _slots(ids: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """The slot of each run of ``size`` words, -1 where a piece ends within it."""
+    n, half = max(0, len(ids) - size + 1), np.uint64(32)
+    code, whole = hashes[:n], ids[:n] > 0
+    for k in range(1, size):
+        code = mixed((code << half | code >> half) ^ hashes[k : k + n])
+        whole = whole & (ids[k : k + n] > 0)
+    return np.where(whole, (code >> np.uint64(64 - SLOT_BITS)).astype(np.int64), -1)
+
+
+def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether each slot's bit is set; never for -1."""
+    return (slots >= 0) & (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _counted(batches: Iterator[pa.RecordBatch], width: int, phrases_of: Callable) -> Iterator[list[pa.Array]]:
-    """Count what ``phrases_of(ids, slots)`` finds in chunks of texts, once for each distinct phrase of a task."""
+    """Count what ``phrases_of(ids, hashes)`` finds in chunks of texts, once for each distinct phrase of a task."""
     counts, waiting, size = {}, defaultdict(list), 0
 
     def count_waiting() -> Iterator[list[pa.Array]]:
@@ -99,40 +114,47 @@ def _counted(batches: Iterator[pa.RecordBatch], width: int, phrases_of: Callable
         yield from own.batches()
 
 
-def _count_words_and_pairs(texts: DataFrame, enough: int) -> DataFrame:
-    """Rows of ``lang, phrase, n`` for words, and of ``slice, pairs`` for a task's slots of word pairs."""
+def _count_runs(texts: DataFrame, enough: int, frequent_pairs: Broadcast | None = None) -> DataFrame:
+    """Rows of ``slice, runs``: a task's counts of word pairs by slot, and of ``lang, phrase, n``: those of its words.
+
+    With ``frequent_pairs``, triples made of such pairs are counted instead, and no words.
+    """
     top = min(enough, 255)
-    names = ["lang", "phrase", "n", "slice", "pairs"]
+    names = ["lang", "phrase", "n", "slice", "runs"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(1 << SLOT_BITS, np.uint8)
+        runs = np.zeros(1 << SLOT_BITS, np.uint8)
 
-        def words(ids: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
+        def words(ids: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+            slots = _slots(ids, hashes, 2)
+            if frequent_pairs:
+                joined = _marked(frequent_pairs.value, slots)
+                slots = _slots(ids, hashes, 3)[joined[:-1] & joined[1:]]
             found, n = np.unique(slots[slots >= 0], return_counts=True)
-            pairs[found] = np.minimum(pairs[found] + n, top)
-            return [ids[ids > 0]]
+            runs[found] = np.minimum(runs[found] + n, top)
+            return [ids[:0] if frequent_pairs else ids[ids > 0]]
 
         for columns in _counted(batches, 1, words):
             none = pa.nulls(len(columns[0]))
             yield pa.RecordBatch.from_arrays([*columns, none.cast(pa.int32()), none.cast(pa.binary())], names)
         pack = zstandard.ZstdCompressor(level=1).compress
-        full = [(i, pack(part.tobytes())) for i, part in enumerate(pairs.reshape(-1, SLICE)) if part.any()]
+        full = [(i, pack(part.tobytes())) for i, part in enumerate(runs.reshape(-1, SLICE)) if part.any()]
         none = pa.nulls(len(full))
         columns = [none.cast(pa.string()), none.cast(pa.string()), none.cast(pa.int64())]
         columns += [pa.array([i for i, _ in full], pa.int32()), pa.array([p for _, p in full], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names)
 
-    return staged(texts.mapInArrow(count, "lang string, phrase string, n bigint, slice int, pairs binary"), "phrase-words")
+    return staged(texts.mapInArrow(count, "lang string, phrase string, n bigint, slice int, runs binary"), "phrase-runs")
 
 
-def _frequent_slots(counted: DataFrame, enough: int) -> np.ndarray:
-    """For every slot whether its pairs occur ``enough`` times together: 2 ** SLOT_BITS bits at any input size."""
+def _frequent_slots(counted: DataFrame, enough: int) -> Broadcast:
+    """For every slot whether its runs of words occur ``enough`` times together: 2 ** SLOT_BITS bits at any input size."""
     top = min(enough, 255)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack, at, total = zstandard.ZstdDecompressor().decompress, None, np.zeros(SLICE, np.uint8)
         for batch in batches:
-            for i, packed in zip(batch["slice"], batch["pairs"]):
+            for i, packed in zip(batch["slice"], batch["runs"]):
                 if i != at and at is not None:
                     yield pd.DataFrame({"slice": [at], "bits": [np.packbits(total >= top).tobytes()]})
                     total[:] = 0
@@ -141,26 +163,25 @@ def _frequent_slots(counted: DataFrame, enough: int) -> np.ndarray:
         if at is not None:
             yield pd.DataFrame({"slice": [at], "bits": [np.packbits(total >= top).tobytes()]})
 
-    slices = counted.filter("slice is not null").select("slice", "pairs").repartition("slice").sortWithinPartitions("slice")
+    slices = counted.filter("slice is not null").select("slice", "runs").repartition("slice").sortWithinPartitions("slice")
     bits = np.zeros(((1 << SLOT_BITS) // SLICE, SLICE // 8), np.uint8)
     for row in slices.mapInPandas(add, "slice int, bits binary").toLocalIterator():
         bits[row.slice] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
+    return counted.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
-def _longest_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _longest_windows(texts: DataFrame, frequent_pairs: Broadcast, frequent_triples: Broadcast) -> DataFrame:
     """How often each longest window occurs in a task: its words in ``w1`` to ``w5``, null beyond its end."""
     columns = [f"w{k + 1}" for k in range(LONGEST)]
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def windows(ids: np.ndarray, slots: np.ndarray) -> list[np.ndarray]:
-        joined = (slots >= 0) & (shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+    def windows(ids: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+        starts = np.flatnonzero(_marked(frequent_pairs.value, _slots(ids, hashes, 2)))
+        joined = _marked(frequent_triples.value, _slots(ids, hashes, 3))
         joined = np.concatenate([joined, np.zeros(LONGEST, bool)])
-        starts = np.flatnonzero(joined)
         ids = np.concatenate([ids, np.zeros(LONGEST, np.int64)])
-        parts, whole = [ids[starts]], np.ones(len(starts), bool)
-        for k in range(1, LONGEST):
-            whole = whole & joined[starts + k - 1]
+        parts, whole = [ids[starts], ids[starts + 1]], np.ones(len(starts), bool)
+        for k in range(2, LONGEST):
+            whole = whole & joined[starts + k - 2]
             parts.append(np.where(whole, ids[starts + k], 0))
         return parts
 
@@ -180,12 +201,14 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, text: str = "te
     texts = documents.select(
         F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     )
-    counted = _count_words_and_pairs(texts, min_count)
+    counted = _count_runs(texts, min_count)
     words = counted.filter("slice is null").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
     totals = counted.filter("slice is null").groupBy("lang").agg(F.sum("n").alias("n"))
 
     columns = [f"w{k + 1}" for k in range(LONGEST)]
-    summed = _longest_windows(texts, _frequent_slots(counted, min_count)).rollup("lang", *columns).agg(
+    pairs = _frequent_slots(counted, min_count)
+    triples = _frequent_slots(_count_runs(texts, min_count, pairs), min_count)
+    summed = _longest_windows(texts, pairs, triples).rollup("lang", *columns).agg(
         F.grouping_id().alias("_summed"), F.sum("n").alias("f")
     )
     # With k words left in the grouping, a row whose k-th word is null repeats a shorter window.
