@@ -176,7 +176,9 @@ def near_duplicate_groups(
                                 rare = items[a:b][prefix].view(np.int64)
                                 packed = items[a:b][order[::-1]].tobytes()
                     rows.append((doc, n, own, packed, rare))
-                yield pd.DataFrame(rows, columns=["key", "n", "own", "items", "rare"])
+                found = pd.DataFrame(rows, columns=["key", "n", "own", "items", "rare"])
+                found["own"] = pd.array([r[2] for r in rows], "Int64")  # floats would cut the names of sets short
+                yield found
 
     sets = with_counts(blocks, lambda block: shingles(block, words)[0])
     sets = staged(
