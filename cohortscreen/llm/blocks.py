@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.staging import staged
+from cohortscreen.llm.staging import frees_memory, staged
 
 BLOCK_BYTES = 1 << 20
 NO_KEY = -(1 << 63)
@@ -37,6 +37,7 @@ def to_blocks(documents: DataFrame, key: str, text: str, block_bytes: int = BLOC
     The keys are whole numbers; a null key is carried as ``NO_KEY``. A null text is an empty one.
     """
 
+    @frees_memory
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys: list[int] = []
         texts: list[bytes] = []
@@ -81,6 +82,7 @@ def with_counts(blocks: DataFrame, hashes_of: Callable[[Block], np.ndarray]) ->
     """
     bits = bucket_bits(blocks)
 
+    @frees_memory
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b, *packed in zip(batch["block"], batch["keys"], batch["starts"], batch["data"]):
@@ -91,6 +93,7 @@ def with_counts(blocks: DataFrame, hashes_of: Callable[[Block], np.ndarray]) ->
                 rows = [(b, i, h.tobytes(), c.tobytes()) for i, (h, c) in enumerate(zip(np.split(low, cuts), np.split(n, cuts)))]
                 yield pd.DataFrame(rows, columns=["block", "bucket", "hashes", "counts"])
 
+    @frees_memory
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = np.frombuffer(b"".join(rows["hashes"]), "<u4")
         counts = np.frombuffer(b"".join(rows["counts"]), np.uint8)

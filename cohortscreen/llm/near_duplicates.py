@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, mixed, read_counts, to_blocks, with_counts
 from cohortscreen.llm.components import connected_components
-from cohortscreen.llm.staging import staged
+from cohortscreen.llm.staging import frees_memory, staged
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -156,6 +156,7 @@ def near_duplicate_groups(
     def identity(items: np.ndarray) -> int:
         return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True)
 
+    @frees_memory
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row per document, with its set and rare n-grams if others hold some of these."""
         for batch in batches:
@@ -201,6 +202,7 @@ def near_duplicate_groups(
     single = held.select(F.col("own").alias("node"), "items").join(groups, "node", "left_semi")
     single = single.groupBy("node").agg(F.first("items").alias("items"))
 
+    @frees_memory
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         trie = SetTrie(percent)
         for items in rows["items"]:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.staging import source_key, staged
+from cohortscreen.llm.staging import frees_memory, source_key, staged
 
 BATCH_ROWS = 256  # documents that a task holds as Python objects at a time
 ENDING = re.compile(r"(.*[^\W\d_])([!#$%&()*+,\-./:;<=>?@\[\\\]^{|}~]+)", re.DOTALL)
@@ -151,6 +151,7 @@ def pack(
     large = _large_sources(texts, least / length)
     queue = F.array_position(F.array(*map(F.lit, large)), F.col("_source")) if large else F.lit(0)
 
+    @frees_memory
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, sent = TaskContext.get().partitionId(), [0] * (len(large) + 1)
         for batch in _in_parts(batches):
@@ -185,6 +186,7 @@ def pack(
         for name in ("row", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
     ])
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cached in (_words, _tokenizer):  # Spark keeps its Python workers, and all texts are tokenized by now
             cached.cache_clear()

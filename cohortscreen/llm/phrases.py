@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscreen.llm.blocks import mixed
-from cohortscreen.llm.staging import staged
+from cohortscreen.llm.staging import frees_memory, staged
 
 CHUNK_BYTES = 8 << 20  # text that a task holds as separate words at a time
 MOST_WORDS = 500_000  # distinct words that a task numbers before it sends its counts
@@ -122,6 +122,7 @@ def _count_runs(texts: DataFrame, enough: int, frequent_pairs: Broadcast | None
     top = min(enough, 255)
     names = ["lang", "phrase", "n", "slice", "runs"]
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = np.zeros(1 << SLOT_BITS, np.uint8)
 
@@ -185,6 +186,7 @@ def _longest_windows(texts: DataFrame, frequent_pairs: Broadcast, frequent_tripl
             parts.append(np.where(whole, ids[starts + k], 0))
         return parts
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _counted(batches, LONGEST, windows):
             yield pa.RecordBatch.from_arrays(found, ["lang", *columns, "n"])

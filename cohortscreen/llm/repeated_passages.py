@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscreen.llm.blocks import BLOCK_BYTES, NO_KEY, Block, RollingHash, bucket_bits, mixed, read_counts, to_blocks, with_counts
+from cohortscreen.llm.staging import frees_memory
 
 RUN = ["shared", "lengths", "rests", "left_lengths", "lefts", "places"]  # the columns of a sorted run
 GRAM = 40  # bytes of an anchor; a window has ``length - GRAM + 1`` of them
@@ -214,6 +215,7 @@ def remove_repeats(
     blocks = to_blocks(documents, key, text, block_bytes)
     bits = bucket_bits(blocks)
 
+    @frees_memory
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
@@ -239,6 +241,7 @@ def remove_repeats(
                 if rows:
                     yield pd.DataFrame(rows, columns=["block", "bucket", *RUN])
 
+    @frees_memory
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
         runs, lefts, places = [], [], []
@@ -265,6 +268,7 @@ def remove_repeats(
         out = [(b, np.array(x, "<i8").tobytes()) for b, x in found.items()]
         return pd.DataFrame(out, columns=["block", "covered"])
 
+    @frees_memory
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for keys, starts, data, covered in zip(batch["keys"], batch["starts"], batch["data"], batch["covered"]):

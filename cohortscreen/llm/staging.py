@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from inspect import isgeneratorfunction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +50,33 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def frees_memory(function: Callable) -> Callable:
+    """For functions that Spark calls with a task's rows: hand free memory back to the system at the end.
+
+    Spark keeps its Python workers for later tasks, and the C library keeps what large arrays leave
+    free in each of them, on top of what the tasks of other workers and the JVM need.
+    """
+
+    def trim() -> None:
+        free = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if free:
+            free(0)
+
+    @wraps(function)
+    def all_at_once(rows):
+        try:
+            return function(rows)
+        finally:
+            trim()
+
+    @wraps(function)
+    def bit_by_bit(rows):
+        yield from function(rows)
+        trim()
+
+    return bit_by_bit if isgeneratorfunction(function) else all_at_once
+
+
 def source_key(column: str = "source") -> Column:
     """A never-null text that orders like the source name, with a missing source last."""
     return F.coalesce(F.concat(F.lit("0"), F.col(column)), F.lit("1"))
