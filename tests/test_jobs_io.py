@@ -1,6 +1,7 @@
 """Whole jobs that write: saved results, exports, the screening job and the merge."""
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -42,7 +43,7 @@ def test_screen_population_sample_json(spark, scratch):
         f.write("\n".join(sample_json_lines()) + "\n")
     summary = screening.screen_population(spark, src, f"{scratch}/out", fmt="json").first()
     assert summary.report == SAMPLE_REPORT
-    saved = [line for p in os.listdir(f"{scratch}/out") if p.endswith(".json") for line in open(f"{scratch}/out/{p}")]
+    saved = [line for p in os.listdir(f"{scratch}/out") if p.endswith(".json.gz") for line in gzip.open(f"{scratch}/out/{p}", "rt")]
     assert len(saved) == 14
     assert saved[0].startswith('{"patientId":')
 
