@@ -2,6 +2,7 @@
 
 import datetime as dt
 import gzip
+import json
 import os
 
 import pytest
@@ -27,6 +28,18 @@ def test_results_round_trip_and_existing_folder(spark, scratch):
     assert results_io.read_results(spark, out).count() == 3
 
 
+def test_saved_results_are_compressed_json_lines_in_files_of_limited_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(results_io, "ROWS_PER_FILE", 400)
+    results = grading.patient_results(records_df(spark, [record(i, i % 7, i) for i in range(1000)]).coalesce(1))
+    out = f"{scratch}/results"
+    results_io.write_results(results, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    files = [f"{out}/{f}" for f in os.listdir(out) if f.startswith("part-")]
+    assert len(lines) == 1000 and all(set(json.loads(x)) == set(results.columns) for x in lines)
+    assert len(files) == 3
+    assert sum(map(os.path.getsize, files)) < sum(map(len, lines)) / 10
+
+
 def test_overlapping_output_is_refused(spark, scratch):
     src = f"{scratch}/in"
     records_df(spark, sample_rows()).write.parquet(src)
