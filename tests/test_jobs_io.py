@@ -179,6 +179,13 @@ def test_all_feeds_are_published_together(spark, scratch):
     assert sorted(x.recordId for x in results_io.read_results(spark, f"{scratch}/out/results").collect()) == [1, 2, 5, 5, 9]
 
 
+def test_results_of_all_feeds_take_little_space(spark, scratch):
+    screening.screen_all_feeds(*feeds(spark, [record(i + 100, i % 7, i) for i in range(2000)]), f"{scratch}/out")
+    out = f"{scratch}/out/results"
+    text = spark.read.text(out).selectExpr("sum(length(value))").first()[0]
+    assert sum(os.path.getsize(f"{out}/{f}") for f in os.listdir(out) if f.startswith("part-")) < text / 10
+
+
 def test_an_invalid_stored_record_leaves_nothing(spark, scratch):
     # Record 1 is corrected by an arrival, but its stored version is made up to be invalid.
     with pytest.raises(PySparkException, match="record id: 1"):
