@@ -85,8 +85,7 @@ def findings_by_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Gathered findings joined back to patient and timestamp; merges findings of a reused id."""
-    grouped = histories.findings_by_record_of_records(_records(spark, folder))
-    return histories.attach_patient(grouped, _records(spark, folder))
+    return histories.attach_patient_of_records(_records(spark, folder))
 
 
 def patient_results(spark: SparkSession, folder: str) -> DataFrame:

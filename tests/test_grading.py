@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortscreen import rules
 from cohortscreen.operators import grading, histories, population, validation
+from cohortscreen.plans import record_jobs
 from tests.records import sample_rows, record, records_df
 
 SAMPLE_STATUSES = {
@@ -193,6 +194,16 @@ def test_findings_by_record_from_records_equals_the_generic_path(spark, data_dir
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_attach_patient_builds_the_lists_after_the_join(spark, scratch):
+    records = records_df(spark, [record(5, 1, 10, glucose=130), record(5, 2, 11, glucose=60), record(6, 1, 12), record(6, 1, 12)])
+    records.write.parquet(f"{scratch}/health_records.parquet")
+    attached = record_jobs.attach_patient(spark, scratch)
+    generic = histories.attach_patient(histories.findings_by_record(grading.all_findings(records)), records)
+    assert sorted(attached.collect()) == sorted(generic.collect())
+    _, below_join = attached._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)
+    assert "healthResults" not in below_join
+
+
 def test_records_by_region_keeps_regions_together_without_losing_rows(spark):
     rows = [record(i, i % 5, i, region="North" if i < 20 else "South") for i in range(26)]
     df = records_df(spark, rows)
