@@ -2,35 +2,29 @@
 
 Of two labelled documents, one good and one poor, the good one should score higher. The chance of
 that is the logistic function of the difference of their scores, and a score is a weighted sum of
-features, so the weights follow from a logistic loss on feature differences. A quantile of the
-training scores then divides good from poor.
+features, so the weights follow from a logistic regression on feature differences. A quantile of the
+scores of all labelled documents then divides good from poor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscreen.llm.staging import staged
+from cohortscreen.llm.staging import running_total, staged
+from cohortscreen.operators.quantiles import lower_quantile
 
 PREFERRED, OTHER = 1, 0
-
-
-class Model(NamedTuple):
-    """``score = sigmoid(weights @ (features - mean) / spread - threshold)``"""
-
-    mean: np.ndarray
-    spread: np.ndarray
-    weights: np.ndarray
-    threshold: float
-
-    def margin(self, features: np.ndarray) -> np.ndarray:
-        return (features - self.mean) / self.spread @ self.weights - self.threshold
+STEPS = 1_000_000  # the threshold is exact to one part of so many
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -62,57 +56,71 @@ def with_features(documents: DataFrame, key: str, text: str) -> DataFrame:
     return documents.select(key, text).mapInPandas(measured, f"`{key}` {kind}, features array<float>")
 
 
-def fit(features: np.ndarray, labels: np.ndarray, pairs: int = 30_000, ridge: float = 1e-3, seed: int = 5) -> Model:
-    """Learn from random pairs of a preferred and another row, with Newton steps on the logistic loss.
+def preference_pairs(examples: DataFrame, counts: dict[int, int], key: str, least: int = 30_000) -> DataFrame:
+    """Pairs of a preferred and another document: their feature differences, and whether the first is preferred.
 
-    Without rows of both kinds there is nothing to prefer, and every document scores one half.
+    ``counts`` holds the number of ``examples`` of either kind. All of them take part: each of the more
+    frequent kind meets the next ones of the other kind in turn, as many as ``least`` pairs need, one at
+    least. Every second pair is turned round, so that both outcomes occur.
     """
-    width = features.shape[1] if features.ndim == 2 else 0
-    good, poor = np.flatnonzero(labels == PREFERRED), np.flatnonzero(labels == OTHER)
-    if not len(good) or not len(poor):
-        return Model(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    scaled, draw = (features - mean) / spread, np.random.default_rng(seed)
-    ahead = scaled[draw.choice(good, pairs)] - scaled[draw.choice(poor, pairs)]
-    weights = np.zeros(width)
-    for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(ahead @ weights, -30, 30)))
-        slope = ahead.T @ wrong / pairs - ridge * weights
-        bend = (ahead * (wrong * (1 - wrong))[:, None]).T @ ahead / pairs + ridge * np.eye(width)
-        step = np.linalg.solve(bend, slope)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    threshold = float(np.quantile(scaled @ weights, len(poor) / (len(good) + len(poor))))
-    return Model(mean, spread, weights, threshold)
+    many, few = (PREFERRED, OTHER) if counts[PREFERRED] >= counts[OTHER] else (OTHER, PREFERRED)
+    rivals = max(1, -(-least // counts[many]))
+    numbered = running_total(examples, ["_label"], key, F.lit(1), "_number")
+    turns = F.sequence(F.col("_number") * rivals, F.col("_number") * rivals + (rivals - 1))
+    ones = numbered.filter(F.col("_label") == many).select(F.col("features").alias("_one"), F.explode(turns).alias("_turn"))
+    others = numbered.filter(F.col("_label") == few).select(F.col("features").alias("_other"), F.col("_number").alias("_rival"))
+    pairs = ones.withColumn("_rival", F.col("_turn") % counts[few]).join(others, "_rival")
+    sign = F.when(F.col("_turn") % 2 == 0, 1.0).otherwise(-1.0)
+    ahead = F.zip_with("_one", "_other", lambda a, b: (a.cast("double") - b) * sign)
+    return pairs.select(
+        array_to_vector(ahead).alias("features"), (sign == (1.0 if many == PREFERRED else -1.0)).cast("double").alias("label")
+    )
+
+
+def fit(examples: DataFrame, counts: dict[int, int], key: str) -> np.ndarray:
+    """The weight of each feature in a score, learned from all ``examples``."""
+    # The small amount added keeps features that hardly vary from weighing much.
+    spread = examples.select(Summarizer.std(array_to_vector("features"))).first()[0].toArray() + 1e-3
+    pairs = staged(preference_pairs(examples, counts, key), "ranking-pairs")
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(1 / spread), inputCol="features", outputCol="scaled").transform(pairs)
+    learner = LogisticRegression(
+        featuresCol="scaled", fitIntercept=False, standardization=False, regParam=1e-3, maxIter=50, tol=1e-4
+    )
+    return learner.fit(scaled).coefficients.toArray() / spread
+
+
+def _weighted_sum(weights: np.ndarray) -> Column:
+    @F.pandas_udf("double")
+    def total(features: pd.Series) -> pd.Series:
+        return pd.Series(np.array(features.tolist(), float).reshape(-1, len(weights)) @ weights)
+
+    return total("features")
+
+
+def _threshold(steps: DataFrame, counts: dict[int, int]) -> float:
+    """The score with as many labelled documents below it as are poor, between the two next to it."""
+    poor, rows = counts[OTHER], sum(counts.values())
+    low, high = (lower_quantile(steps, [], F.col("_step"), (i + 0.5) / rows).first()["value"] for i in (poor - 1, poor))
+    return (low + (high - low) * counts[PREFERRED] / rows) / STEPS
 
 
 def score_documents(
-    documents: DataFrame,
-    labels: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    label: str = "quality",
-    sample_rows: int = 20_000,
+    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality"
 ) -> DataFrame:
     """Add to each document's key its ``score``, 0 to 1, and ``predicted``: 1 from a score of 0.5.
 
-    ``labels`` holds the rows to learn from; those with a null label teach nothing. At most about
-    ``sample_rows`` of them, drawn by a hash of the key, go to the driver for fitting; every document
-    is scored from its whole text. A document labelled repeatedly counts as often.
+    ``labels`` holds the rows to learn from, all of them; those with a null label teach nothing. A
+    document labelled repeatedly counts as often. Without rows of both kinds there is nothing to
+    prefer, and every document scores one half.
     """
     rows = staged(with_features(documents, key, text), "ranking-features")
-    known = labels.filter(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
-    parts = max(1, -(-known.count() // sample_rows))
-    drawn = known.filter(F.pmod(F.xxhash64(key), F.lit(parts)) == 0)
-    sample = rows.join(drawn, key).select("features", "_label").orderBy(F.xxhash64("features")).toPandas()
-    features = np.array(sample["features"].tolist(), float) if len(sample) else np.zeros((0, 0))
-    model = fit(features, sample["_label"].to_numpy())
-
-    @F.pandas_udf("double")
-    def score(features: pd.Series) -> pd.Series:
-        margins = model.margin(np.array(features.tolist(), float)) if len(model.weights) else np.zeros(len(features))
-        return pd.Series(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
-
-    scored = rows.select(key, score("features").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    known = labels.filter(F.col(label).isin(PREFERRED, OTHER)).select(key, F.col(label).cast("int").alias("_label"))
+    examples = staged(rows.join(known, key), "ranking-examples")
+    counts = {r["_label"]: r["count"] for r in examples.groupBy("_label").count().collect()}
+    if len(counts) < 2:
+        score = F.lit(0.5)
+    else:
+        total = _weighted_sum(fit(examples, counts, key))
+        threshold = _threshold(examples.select(F.round(total * STEPS).cast("long").alias("_step")), counts)
+        score = 1 / (1 + F.exp(threshold - total))
+    return rows.select(key, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -194,6 +194,27 @@ def test_ranking_predicts_held_out_labels(spark):
     assert sum(right) / len(right) > 0.95
 
 
+@pytest.mark.parametrize("good, poor, least", [(7, 3, 1), (3, 7, 1), (4, 4, 100), (1, 1, 1)])
+def test_ranking_learns_from_every_labelled_document(spark, good, poor, least):
+    n = good + poor
+    rows = [(i, int(i < good), [float(i == j) for j in range(n)]) for i in range(n)]
+    examples = spark.createDataFrame(rows, "doc_id long, _label int, features array<float>")
+    pairs = quality_ranking.preference_pairs(examples, {1: good, 0: poor}, "doc_id", least).collect()
+    assert len(pairs) == max(good, poor, least)
+    seen = set()
+    for p in pairs:
+        first, second = list(p.features).index(1.0), list(p.features).index(-1.0)
+        assert (first < good) != (second < good) and p.label == (first < good)
+        seen |= {first, second}
+    assert seen == set(range(n))
+
+
+def test_ranking_tells_two_labelled_documents_apart(spark):
+    documents = spark.createDataFrame([(1, "calm words in a row"), (2, "!!! $$$ !!!")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert {r.doc_id: r.predicted for r in quality_ranking.score_documents(documents, labels).collect()} == {1: 1, 2: 0}
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(1, None)], [(99, 0)]])
 def test_ranking_with_nothing_to_prefer(documents, spark, labels):
     scored = quality_ranking.score_documents(documents, spark.createDataFrame(labels, "doc_id long, quality int")).collect()
