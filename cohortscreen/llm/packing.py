@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from cohortscreen.llm.staging import frees_memory, source_key, staged
 
 BATCH_ROWS = 256  # documents that a task holds as Python objects at a time
 ENDING = re.compile(r"(.*[^\W\d_])([!#$%&()*+,\-./:;<=>?@\[\\\]^{|}~]+)", re.DOTALL)
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN = re.compile(f"[{LETTERS}]+")
 
 
 @lru_cache(maxsize=2)
@@ -39,16 +42,26 @@ class _Words(dict):
     """The packed token ids of each word seen, for tokenizers that drop white space.
 
     Such a tokenizer treats the words of a text one by one, and letters apart from the punctuation
-    behind them, so each form is tokenized once.
+    behind them, so each form is tokenized once. Lower-case Latin letters need no preparation, and if the
+    tokenizer keeps a run of them whole, its model gets such words directly.
     """
 
     def __init__(self, path: str, limit: int = 500_000):
         super().__init__()
-        self.encode, self.limit = _tokenizer(path).encode, limit
+        tokenizer = _tokenizer(path)
+        self.encode, self.model, self.limit = tokenizer.encode, tokenizer.model, limit
+        self.symbols, self.direct = {}, False
+        if tokenizer.pre_tokenizer:  # it may write each byte as a character of its own
+            self.symbols = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LETTERS}
+            self.direct = self.model_ids(LETTERS) == self.ids(LETTERS)
 
     def ids(self, text: str) -> bytes:
         return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def model_ids(self, word: str) -> bytes:
+        found = [token.id for token in self.model.tokenize(word if word.isascii() else word.translate(self.symbols))]
+        return pack_ids(f"<{len(found)}I", *found)
+
     def __missing__(self, word: str) -> bytes:
         if len(word) > 100 or "<|" in word:
             return self.ids(word)
@@ -57,6 +70,8 @@ class _Words(dict):
             found = self[ending[1].lower() if ending[1].isascii() else ending[1]] + self[ending[2]]
         elif word.isascii() and word != word.lower():
             found = self[word.lower()]
+        elif self.direct and PLAIN.fullmatch(word):
+            found = self.model_ids(word)
         else:
             found = self.ids(word)
         if len(self) < self.limit:  # frequent words come early

@@ -129,6 +129,16 @@ def test_word_tokenizer_equals_the_tokenizer(spark, data_dir):
         assert list(np.frombuffer(encode(text), "<u4")) == [*whole.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_plain_words_go_directly_to_the_model():
+    words = packing._Words(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    forms = ["thonering", "straßenwörter", "éçôle", "ÿ", "don't", "naïve,", "łódź"]
+    whole, prepared = words.encode, []
+    words.encode = lambda text, **options: prepared.append(text) or whole(text, **options)
+    for form in forms:
+        assert list(np.frombuffer(words[form], "<u4")) == whole(form, add_special_tokens=False).ids
+    assert prepared == ["don't", ",", "łódź"]
+
+
 @pytest.mark.parametrize("block_bytes", [700, 1 << 20])
 def test_repeats_equal_a_set_of_all_windows(documents, block_bytes):
     found = {r.doc_id: r for r in repeated_passages.remove_repeats(documents, block_bytes=block_bytes).collect()}
