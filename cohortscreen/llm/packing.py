@@ -65,13 +65,12 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > 100 or "<|" in word:
             return self.ids(word)
-        ending = ENDING.fullmatch(word)
-        if ending:
+        if self.direct and PLAIN.fullmatch(word):
+            found = self.model_ids(word)
+        elif ending := ENDING.fullmatch(word):
             found = self[ending[1].lower() if ending[1].isascii() else ending[1]] + self[ending[2]]
         elif word.isascii() and word != word.lower():
             found = self[word.lower()]
-        elif self.direct and PLAIN.fullmatch(word):
-            found = self.model_ids(word)
         else:
             found = self.ids(word)
         if len(self) < self.limit:  # frequent words come early

@@ -29,6 +29,7 @@ from cohortscreen.llm.staging import frees_memory, staged
 
 CHUNK_BYTES = 8 << 20  # text that a task holds as separate words at a time
 MOST_WORDS = 500_000  # distinct words that a task numbers before it sends its counts
+MOST_RUNS = 2_000_000  # runs of words that a task holds before it packs their counts
 SLOT_BITS = 27
 SLICE = 1 << 16  # slots in a row of a slot table
 LONGEST = 5
@@ -124,22 +125,33 @@ def _count_runs(texts: DataFrame, enough: int, frequent_pairs: Broadcast | None
 
     @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = np.zeros(1 << SLOT_BITS, np.uint8)
+        pack, waiting, full = zstandard.ZstdCompressor(level=1).compress, [], []
+
+        def pack_waiting() -> None:
+            found, n = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            n = np.minimum(n, top).astype(np.uint8)
+            first = np.flatnonzero(np.diff(found // SLICE, prepend=-1))
+            for slots, counts in zip(np.split(found, first[1:]), np.split(n, first[1:])) if len(found) else ():
+                part = np.zeros(SLICE, np.uint8)
+                part[slots % SLICE] = counts
+                full.append((int(slots[0]) // SLICE, pack(part.tobytes())))
 
         def words(ids: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
             slots = _slots(ids, hashes, 2)
             if frequent_pairs:
                 joined = _marked(frequent_pairs.value, slots)
                 slots = _slots(ids, hashes, 3)[joined[:-1] & joined[1:]]
-            found, n = np.unique(slots[slots >= 0], return_counts=True)
-            runs[found] = np.minimum(runs[found] + n, top)
+            waiting.append(slots[slots >= 0].astype(np.int32))
+            if sum(map(len, waiting)) >= MOST_RUNS:
+                pack_waiting()
             return [ids[:0] if frequent_pairs else ids[ids > 0]]
 
         for columns in _counted(batches, 1, words):
             none = pa.nulls(len(columns[0]))
             yield pa.RecordBatch.from_arrays([*columns, none.cast(pa.int32()), none.cast(pa.binary())], names)
-        pack = zstandard.ZstdCompressor(level=1).compress
-        full = [(i, pack(part.tobytes())) for i, part in enumerate(runs.reshape(-1, SLICE)) if part.any()]
+        if waiting:
+            pack_waiting()
         none = pa.nulls(len(full))
         columns = [none.cast(pa.string()), none.cast(pa.string()), none.cast(pa.int64())]
         columns += [pa.array([i for i, _ in full], pa.int32()), pa.array([p for _, p in full], pa.binary())]

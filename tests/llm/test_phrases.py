@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cohortscreen.llm import phrases
@@ -56,6 +58,7 @@ def counted_one_by_one(rows, min_count, cover_percent, top):
 def test_phrases_equal_counting_one_by_one(spark, monkeypatch, min_count, cover_percent, top, chunk):
     monkeypatch.setattr(phrases, "CHUNK_BYTES", chunk)
     monkeypatch.setattr(phrases, "MOST_WORDS", chunk // 100)
+    monkeypatch.setattr(phrases, "MOST_RUNS", chunk // 4)
     rows = made_up_documents()
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, n long").repartition(3)
     found = phrases.collocations(documents, min_count, cover_percent, top)
@@ -64,3 +67,23 @@ def test_phrases_equal_counting_one_by_one(spark, monkeypatch, min_count, cover_
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_counting_a_small_task_takes_little_memory():
+    """A task's memory follows its own words, not the number of slots."""
+    taken = []
+
+    class Texts:
+        """Stands in for a table: runs the task at once and notes its peak."""
+
+        def mapInArrow(self, count, schema):
+            batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [b"a few made up words " * 50]})
+            tracemalloc.start()
+            rows = sum(b.num_rows for b in count(iter([batch])))
+            taken.extend([tracemalloc.get_traced_memory()[1], rows])
+            tracemalloc.stop()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(phrases, "staged", lambda table, name: table)
+        phrases._count_runs(Texts(), 100)
+    assert taken[0] < 16 << 20 and taken[1] == 5 + 5  # five words and the slots of five pairs
