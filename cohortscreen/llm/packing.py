@@ -65,15 +65,17 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > 100 or "<|" in word:
             return self.ids(word)
+        limit = self.limit
         if self.direct and PLAIN.fullmatch(word):
             found = self.model_ids(word)
         elif ending := ENDING.fullmatch(word):
             found = self[ending[1].lower() if ending[1].isascii() else ending[1]] + self[ending[2]]
+            limit //= 2  # put together quickly, so plain words get the rest of the room
         elif word.isascii() and word != word.lower():
             found = self[word.lower()]
         else:
             found = self.ids(word)
-        if len(self) < self.limit:  # frequent words come early
+        if len(self) < limit:  # frequent words come early
             self[word] = found
         return found
 
