@@ -4,10 +4,14 @@ Only the longest window that begins at each word is counted, padded where its pi
 ``ROLLUP`` over the window's words then sums these counts into those of all shorter phrases, since each
 occurrence of a phrase begins exactly one window.
 
-Most windows hold two or three words in a row that are too rare for any frequent phrase. A first pass
-counts pairs of words in a table of hash slots of fixed size, a second one the triples whose pairs are
-frequent, and windows end where a slot is too rare. Runs of words that share a slot only keep a window
+Most windows begin with words that are too rare together for any frequent phrase. A first pass counts
+pairs of words in a table of hash slots of fixed size, a second one the longer runs whose pairs are all
+frequent, and a window ends where its slot is too rare. Runs of words that share a slot only keep a window
 longer than needed, so the counts of frequent phrases stay exact.
+
+So nearly every window is a frequent phrase itself, and each task that counts windows sends a row for each
+one it meets. There are as many such tasks as cores, not as parts of the input: else the rows would grow
+with both the parts and the frequent phrases.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from cohortscreen.llm.blocks import mixed
 from cohortscreen.llm.staging import frees_memory, staged
 
 CHUNK_BYTES = 8 << 20  # text that a task holds as separate words at a time
-MOST_WORDS = 500_000  # distinct words that a task numbers before it sends its counts
+MOST_COUNTS = 500_000  # counts of one language that a task holds before it sends them
 MOST_RUNS = 2_000_000  # runs of words that a task holds before it packs their counts
 SLOT_BITS = 27
 SLICE = 1 << 16  # slots in a row of a slot table
@@ -68,6 +72,15 @@ class _Counts(dict):
         _, first, place = np.unique(code, return_index=True, return_inverse=True)
         self.phrases, self.n = [c[first] for c in columns], np.bincount(place, n, len(first)).astype(np.int64)
 
+    def forget_other_words(self) -> None:
+        """Keep only the words of counted phrases, numbered anew."""
+        used = np.unique(np.concatenate([[0], *self.phrases]))
+        words, hashes = list(self), self.hashes
+        self.clear()
+        self.update((words[i], number) for number, i in enumerate(used.tolist()))
+        self.hashes = [hashes[i] for i in used.tolist()]
+        self.phrases = [np.searchsorted(used, c) for c in self.phrases]
+
     def batches(self) -> Iterator[list[pa.Array]]:
         """The language, the words and the count of all phrases, some at a time."""
         words = pa.array(list(self), pa.binary()).cast(pa.string())
@@ -77,13 +90,13 @@ class _Counts(dict):
             yield [pa.array([self.lang] * len(part[0]), pa.string()), *texts, pa.array(self.n[at : at + 100_000])]
 
 
-def _slots(ids: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
-    """The slot of each run of ``size`` words, -1 where a piece ends within it."""
-    n, half = max(0, len(ids) - size + 1), np.uint64(32)
-    code, whole = hashes[:n], ids[:n] > 0
+def _slots(ids: np.ndarray, hashes: np.ndarray, size: int, starts: np.ndarray) -> np.ndarray:
+    """The slot of the run of ``size`` words at each start, -1 where a piece ends within it."""
+    half = np.uint64(32)
+    code, whole = hashes[starts], ids[starts] > 0
     for k in range(1, size):
-        code = mixed((code << half | code >> half) ^ hashes[k : k + n])
-        whole = whole & (ids[k : k + n] > 0)
+        code = mixed((code << half | code >> half) ^ hashes[starts + k])
+        whole = whole & (ids[starts + k] > 0)
     return np.where(whole, (code >> np.uint64(64 - SLOT_BITS)).astype(np.int64), -1)
 
 
@@ -100,8 +113,10 @@ def _counted(batches: Iterator[pa.RecordBatch], width: int, phrases_of: Callable
         for lang, texts in waiting.items():
             own = counts.setdefault(lang, _Counts(lang, width))
             own.add(phrases_of(*own.read(texts)))
-            if len(own) > MOST_WORDS:
+            if len(own.n) > MOST_COUNTS:
                 yield from counts.pop(lang).batches()
+            elif len(own) > max(MOST_COUNTS // 5, 2 * len(own.n)):
+                own.forget_other_words()
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
@@ -118,7 +133,7 @@ def _counted(batches: Iterator[pa.RecordBatch], width: int, phrases_of: Callable
 def _count_runs(texts: DataFrame, enough: int, frequent_pairs: Broadcast | None = None) -> DataFrame:
     """Rows of ``slice, runs``: a task's counts of word pairs by slot, and of ``lang, phrase, n``: those of its words.
 
-    With ``frequent_pairs``, triples made of such pairs are counted instead, and no words.
+    With ``frequent_pairs``, runs of 3 to 5 words made of such pairs are counted instead, and no words.
     """
     top = min(enough, 255)
     names = ["lang", "phrase", "n", "slice", "runs"]
@@ -138,10 +153,14 @@ def _count_runs(texts: DataFrame, enough: int, frequent_pairs: Broadcast | None
                 full.append((int(slots[0]) // SLICE, pack(part.tobytes())))
 
         def words(ids: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
-            slots = _slots(ids, hashes, 2)
+            slots = _slots(ids, hashes, 2, np.arange(len(ids) - 1))
             if frequent_pairs:
-                joined = _marked(frequent_pairs.value, slots)
-                slots = _slots(ids, hashes, 3)[joined[:-1] & joined[1:]]
+                joined, runs = _marked(frequent_pairs.value, slots), []
+                starts = np.flatnonzero(joined)
+                for size in range(3, LONGEST + 1):  # a word is never last, since each text ends a piece
+                    starts = starts[joined[starts + size - 2]]
+                    runs.append(_slots(ids, hashes, size, starts))
+                slots = np.concatenate(runs)
             waiting.append(slots[slots >= 0].astype(np.int32))
             if sum(map(len, waiting)) >= MOST_RUNS:
                 pack_waiting()
@@ -183,19 +202,17 @@ def _frequent_slots(counted: DataFrame, enough: int) -> Broadcast:
     return counted.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
-def _longest_windows(texts: DataFrame, frequent_pairs: Broadcast, frequent_triples: Broadcast) -> DataFrame:
+def _longest_windows(texts: DataFrame, frequent_pairs: Broadcast, frequent_runs: Broadcast) -> DataFrame:
     """How often each longest window occurs in a task: its words in ``w1`` to ``w5``, null beyond its end."""
     columns = [f"w{k + 1}" for k in range(LONGEST)]
 
     def windows(ids: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
-        starts = np.flatnonzero(_marked(frequent_pairs.value, _slots(ids, hashes, 2)))
-        joined = _marked(frequent_triples.value, _slots(ids, hashes, 3))
-        joined = np.concatenate([joined, np.zeros(LONGEST, bool)])
-        ids = np.concatenate([ids, np.zeros(LONGEST, np.int64)])
-        parts, whole = [ids[starts], ids[starts + 1]], np.ones(len(starts), bool)
-        for k in range(2, LONGEST):
-            whole = whole & joined[starts + k - 2]
-            parts.append(np.where(whole, ids[starts + k], 0))
+        starts = np.flatnonzero(_marked(frequent_pairs.value, _slots(ids, hashes, 2, np.arange(len(ids) - 1))))
+        parts, longer = [ids[starts], ids[starts + 1]], np.arange(len(starts))
+        for size in range(3, LONGEST + 1):
+            longer = longer[_marked(frequent_runs.value, _slots(ids, hashes, size, starts[longer]))]
+            parts.append(np.zeros(len(starts), np.int64))
+            parts[-1][longer] = ids[starts[longer] + size - 1]
         return parts
 
     @frees_memory
@@ -203,6 +220,7 @@ def _longest_windows(texts: DataFrame, frequent_pairs: Broadcast, frequent_tripl
         for found in _counted(batches, LONGEST, windows):
             yield pa.RecordBatch.from_arrays(found, ["lang", *columns, "n"])
 
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     return texts.mapInArrow(count, f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint")
 
 
@@ -221,8 +239,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, text: str = "te
 
     columns = [f"w{k + 1}" for k in range(LONGEST)]
     pairs = _frequent_slots(counted, min_count)
-    triples = _frequent_slots(_count_runs(texts, min_count, pairs), min_count)
-    summed = _longest_windows(texts, pairs, triples).rollup("lang", *columns).agg(
+    runs = _frequent_slots(_count_runs(texts, min_count, pairs), min_count)
+    summed = _longest_windows(texts, pairs, runs).rollup("lang", *columns).agg(
         F.grouping_id().alias("_summed"), F.sum("n").alias("f")
     )
     # With k words left in the grouping, a row whose k-th word is null repeats a shorter window.

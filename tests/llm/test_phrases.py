@@ -57,7 +57,7 @@ def counted_one_by_one(rows, min_count, cover_percent, top):
 @pytest.mark.parametrize("min_count, cover_percent, top, chunk", [(3, 100, 2000, 8 << 20), (20, 80, 7, 900), (300, 100, 50, 8 << 20)])
 def test_phrases_equal_counting_one_by_one(spark, monkeypatch, min_count, cover_percent, top, chunk):
     monkeypatch.setattr(phrases, "CHUNK_BYTES", chunk)
-    monkeypatch.setattr(phrases, "MOST_WORDS", chunk // 100)
+    monkeypatch.setattr(phrases, "MOST_COUNTS", chunk // 100)
     monkeypatch.setattr(phrases, "MOST_RUNS", chunk // 4)
     rows = made_up_documents()
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, n long").repartition(3)
@@ -87,3 +87,16 @@ def test_counting_a_small_task_takes_little_memory():
         patch.setattr(phrases, "staged", lambda table, name: table)
         phrases._count_runs(Texts(), 100)
     assert taken[0] < 16 << 20 and taken[1] == 5 + 5  # five words and the slots of five pairs
+
+
+def test_rows_of_windows_follow_the_frequent_phrases_not_the_parts_of_the_table(spark):
+    # Made-up texts: all triples of four words are frequent, longer runs are not.
+    draw = random.Random(1)
+    rows = [(" ".join(draw.choices("abcd", k=100)), "en") for _ in range(200)]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(64)
+    texts = texts.selectExpr("lang", "cast(text as binary) as text")
+    pairs = phrases._frequent_slots(phrases._count_runs(texts, 200), 200)
+    runs = phrases._frequent_slots(phrases._count_runs(texts, 200, pairs), 200)
+    windows = phrases._longest_windows(texts, pairs, runs)
+    assert windows.count() <= spark.sparkContext.defaultParallelism * (4**2 + 4**3)
+    assert windows.agg({"n": "sum"}).first()[0] == 200 * 99
